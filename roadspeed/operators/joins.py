@@ -1,0 +1,21 @@
+"""Join helpers: broadcast a side only when its measured size allows it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count hinted for broadcast; configuration tables (neighbour
+# lists, targets) stay far below it, data tables never rely on it.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs once on the (small, configuration-sized) input.  Above the
+    bound the hint is left out and Spark plans a shuffled join, with adaptive
+    execution still free to broadcast when the shuffled side turns out small.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
