@@ -9,9 +9,10 @@ It yields a reading when
   surrounding white space is an optional ``-`` followed by decimal digits,
   and the value fits a 32-bit signed integer.
 
-Everything here is a built-in Spark SQL expression (the JSON text is parsed
-once into a ``VARIANT``), so decoding runs inside whole-stage code generation
-with no Python on the data path.
+Everything here is a built-in Spark SQL expression, with no Python on the data
+path.  The JSON text is parsed once into a ``VARIANT``; see
+:func:`roadspeed.operators.readings.classify` for how the plan keeps it to
+one parse per message.
 """
 
 from __future__ import annotations
@@ -43,21 +44,31 @@ def parse_fields(value: Column) -> Column:
     return F.from_json(value, "map<string,string>")
 
 
-def decode(value: Column) -> dict[str, Column]:
-    """Expressions that classify one message body.
+def parse_document(value: Column) -> Column:
+    """The message text parsed once into a VARIANT (null when not JSON)."""
+    return F.try_parse_json(value)
+
+
+def document_parts(doc: Column) -> Column:
+    """The parts of a parsed message that decide its outcome, as one struct:
+    ``is_object``, and the ``monitor_id`` and ``speed`` members as variants."""
+    return F.struct(
+        F.coalesce(
+            F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False)
+        ).alias("is_object"),
+        F.try_variant_get(doc, "$.monitor_id", "variant").alias("mid"),
+        F.try_variant_get(doc, "$.speed", "variant").alias("spd"),
+    )
+
+
+def decode(is_object: Column, mid: Column, spd: Column) -> dict[str, Column]:
+    """Expressions that classify one message from its parts.
 
     Returns ``monitor_id``, ``speed`` (int, null unless valid) and ``outcome``
     (``valid`` or the first reason in :data:`REASONS` that applies).
     """
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(
-        F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False)
-    )
-    mid = F.try_variant_get(doc, "$.monitor_id", "variant")
     mid_type = F.schema_of_variant(mid)
-    spd = F.try_variant_get(doc, "$.speed", "variant")
     spd_type = F.schema_of_variant(spd)
-
     speed_text = F.regexp_replace(F.try_variant_get(spd, "$", "string"), _EDGE_SPACE, "")
     speed_from_text = F.when(speed_text.rlike(_SPEED_TEXT), speed_text.try_cast("int"))
     speed_from_number = F.try_variant_get(spd, "$", "int")

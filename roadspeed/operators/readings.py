@@ -42,15 +42,21 @@ def classify(messages: DataFrame) -> DataFrame:
 
     Adds ``monitor_id``, ``speed`` (null unless valid), ``outcome`` and the
     reading time as ``reading_time``.  Rows are not de-duplicated.
+
+    The parse result and its parts are produced by one-element generators.
+    Catalyst substitutes projected expressions into every later use and
+    pushes filters through projections, which would parse each message once
+    per reference; a generator's output is an attribute that neither rule can
+    inline, so each message is parsed exactly once.
     """
-    decoded = M.decode(F.col("value"))
-    return messages.select(
-        "partition_id",
-        "msg_offset",
-        "arrival_time",
-        "event_time",
-        "value",
-        reading_time(messages).alias("reading_time"),
+    cols = ["partition_id", "msg_offset", "arrival_time", "event_time", "value"]
+    parsed = messages.select(
+        *cols, F.explode(F.array(M.parse_document(F.col("value")))).alias("doc")
+    ).select(*cols, F.inline(F.array(M.document_parts(F.col("doc")))))
+    decoded = M.decode(F.col("is_object"), F.col("mid"), F.col("spd"))
+    return parsed.select(
+        *cols,
+        reading_time(parsed).alias("reading_time"),
         decoded["monitor_id"].alias("monitor_id"),
         decoded["speed"].alias("speed"),
         decoded["outcome"].alias("outcome"),

@@ -23,8 +23,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A feed stored as a few large row groups is read by a few tasks, and the
+    per-message decoding after the scan would run on those alone.  Only then is
+    the scan redistributed round-robin; a large feed splits into many more
+    tasks than cores and is left exactly as it is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def speed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "speed_messages")
+    return spread(read_table(spark, folder, "speed_messages"))
 
 
 def monitor_links(spark: SparkSession, folder: str) -> DataFrame:
