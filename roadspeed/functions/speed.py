@@ -13,14 +13,25 @@ NUM_CLASSES = TOP_CLASS + 1
 CONGESTED_CLASSES = (0, 1)
 
 
+def _as_float(col: Column) -> Column:
+    """``col`` rounded to 32-bit float, kept as a float expression.
+
+    Catalyst folds ``cast(cast(x as float) as double)`` into ``cast(x as
+    double)``, which would skip the rounding for integers above 2**24;
+    ``nanvl`` (never NaN here) is an expression it does not fold.
+    """
+    return F.nanvl(col.cast("float"), F.lit(0.0).cast("float"))
+
+
 def avg_speed(speed_sum: Column, vehicle_count: Column) -> Column:
     """Average speed divided in 32-bit floating point and widened to double.
 
-    88 over 3 gives 29.33333396911621.  Spark divides in double; rounding the
-    double quotient to float equals dividing in float, because double carries
-    more than twice the float precision.
+    88 over 3 gives 29.33333396911621.  Both operands are rounded to float
+    first.  Spark divides in double; rounding the double quotient to float
+    equals dividing in float, because double carries more than twice the
+    float precision.
     """
-    quotient = speed_sum.cast("float").cast("double") / vehicle_count.cast("float").cast("double")
+    quotient = _as_float(speed_sum).cast("double") / _as_float(vehicle_count).cast("double")
     return quotient.cast("float").cast("double")
 
 
