@@ -8,11 +8,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+# Collected timestamps are shown in the Python process's zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
