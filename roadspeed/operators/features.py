@@ -32,67 +32,60 @@ POSITION_CONFLICT = "position_conflict"
 POSITION_GAP = "position_gap"
 
 
-def validate_links(links: DataFrame, lags: int = LAGS) -> DataFrame:
-    """Check each target's neighbour list.
+def _checked_lists(links: DataFrame, lags: int = LAGS) -> DataFrame:
+    """One row per target: its distinct (pos, neighbour) entries and status.
 
-    Columns: target_id, n_positions, lags_x_n, includes_self, status.  Status is
-    the first that applies of duplicate_neighbour (one monitor at two or more
-    positions), position_conflict (two monitors at one position), position_gap
-    (positions are not exactly 0 to n-1), else ok.
+    A single aggregation per target; every check is an array function over
+    that target's handful of entries.  Among distinct entries, more entries
+    than distinct neighbours means a monitor sits at two positions, and more
+    entries than distinct positions means a position holds two monitors.
     """
-    d = links.select("target_id", "neighbour_id", "pos").distinct()
-    per_neighbour = (
-        d.groupBy("target_id", "neighbour_id")
-        .agg(F.count_distinct("pos").alias("n"))
-        .groupBy("target_id")
-        .agg(F.max("n").alias("max_pos_per_neighbour"))
-    )
-    per_pos = (
-        d.groupBy("target_id", "pos")
-        .agg(F.count_distinct("neighbour_id").alias("n"))
-        .groupBy("target_id")
-        .agg(F.max("n").alias("max_neighbours_per_pos"))
-    )
-    per_target = d.groupBy("target_id").agg(
-        F.count_distinct("pos").cast("int").alias("n_positions"),
-        F.min("pos").alias("min_pos"),
-        F.max("pos").alias("max_pos"),
-        F.max((F.col("neighbour_id") == F.col("target_id")).cast("int")).alias("self"),
+    per_target = links.groupBy("target_id").agg(
+        F.array_distinct(F.collect_list(F.struct("pos", "neighbour_id"))).alias("entries")
     )
+    positions = F.array_distinct(F.transform("entries", lambda e: e["pos"]))
+    neighbours = F.array_distinct(F.transform("entries", lambda e: e["neighbour_id"]))
+    n = F.size(positions)
     status = (
-        F.when(F.col("max_pos_per_neighbour") > 1, F.lit(DUPLICATE_NEIGHBOUR))
-        .when(F.col("max_neighbours_per_pos") > 1, F.lit(POSITION_CONFLICT))
+        F.when(F.size("entries") > F.size(neighbours), F.lit(DUPLICATE_NEIGHBOUR))
+        .when(F.size("entries") > n, F.lit(POSITION_CONFLICT))
         .when(
-            (F.col("min_pos") != 0) | (F.col("max_pos") != F.col("n_positions") - 1),
+            (F.array_min(positions) != 0) | (F.array_max(positions) != n - 1),
             F.lit(POSITION_GAP),
         )
         .otherwise(F.lit(OK))
     )
-    return (
-        per_target.join(per_neighbour, "target_id")
-        .join(per_pos, "target_id")
-        .select(
-            "target_id",
-            "n_positions",
-            (F.col("n_positions") * lags).cast("int").alias("lags_x_n"),
-            (F.col("self") == 1).alias("includes_self"),
-            status.alias("status"),
-        )
+    return per_target.select(
+        "target_id",
+        "entries",
+        n.cast("int").alias("n_positions"),
+        (n * lags).cast("int").alias("lags_x_n"),
+        F.exists("entries", lambda e: e["neighbour_id"] == F.col("target_id")).alias("includes_self"),
+        status.alias("status"),
     )
 
 
+def validate_links(links: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Check each target's neighbour list.
+
+    Columns: target_id, n_positions, lags_x_n, includes_self, status.  Status is
+    the first that applies of duplicate_neighbour (one monitor at two or more
+    positions), position_conflict (two monitors at one position), position_gap
+    (positions are not exactly 0 to n-1), else ok.  Repeated rows count once.
+    """
+    return _checked_lists(links, lags).drop("entries")
+
+
 def usable_links(links: DataFrame) -> DataFrame:
     """Neighbour rows of targets whose list is ok, with the list length ``n``.
 
     Only a list with one monitor per position and positions 0 to n-1 defines
     a feature layout; other targets get no examples.
     """
-    checked = validate_links(links).where(F.col("status") == OK)
-    return (
-        links.select("target_id", "neighbour_id", "pos")
-        .distinct()
-        .join(checked.select("target_id", F.col("n_positions").alias("n")), "target_id")
-    )
+    checked = _checked_lists(links).where(F.col("status") == OK)
+    return checked.select(
+        "target_id", F.col("n_positions").alias("n"), F.explode("entries").alias("e")
+    ).select("target_id", F.col("e.neighbour_id").alias("neighbour_id"), F.col("e.pos").alias("pos"), "n")
 
 
 def label_window(as_of, hours: int = HOURS, lags: int = LAGS) -> tuple:

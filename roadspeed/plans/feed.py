@@ -20,6 +20,8 @@ from roadspeed.session import job_folder, use_utc
 from roadspeed.sources import messages as S, minute_store, tables
 
 LATE_AFTER_S = 20
+# How far from the feed's time edge valid messages are looked for first.
+BOUND_PROBE = dt.timedelta(minutes=10)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,12 +59,28 @@ def minute_summary_between(spark: SparkSession, folder: str, lo, hi) -> DataFram
     )
 
 
-def _epoch_bound(spark: SparkSession, folder: str, fn) -> dt.datetime | None:
-    valid = R.classify(messages(spark, folder)).where(F.col("outcome") == M.VALID)
-    row = valid.agg(F.unix_micros(fn("reading_time")).alias("t")).first()
-    if row is None or row["t"] is None:
+def _epoch_bound(spark: SparkSession, folder: str, newest: bool) -> dt.datetime | None:
+    """Newest (or oldest) reading time of a valid message.
+
+    A global extreme of the two stored time columns needs no JSON decoding and
+    reads only those columns.  Decoding is then limited to messages within
+    :data:`BOUND_PROBE` of that extreme (a range the Parquet scan can skip to);
+    only if none of them is valid does the full feed get decoded.
+    """
+    msgs = messages(spark, folder)
+    fn = F.max if newest else F.min
+    raw = msgs.agg(F.unix_micros(fn(R.reading_time(msgs))).alias("t")).first()["t"]
+    if raw is None:
         return None
-    return dt.datetime.fromtimestamp(row["t"] / 1e6, tz=dt.timezone.utc)
+    edge = dt.datetime.fromtimestamp(raw / 1e6, tz=dt.timezone.utc)
+    lo, hi = (edge - BOUND_PROBE, edge + dt.timedelta(microseconds=1)) if newest else (
+        edge, edge + BOUND_PROBE)
+    for candidates in (msgs.where(R.reading_time_between(F.lit(lo), F.lit(hi))), msgs):
+        valid = R.classify(candidates).where(F.col("outcome") == M.VALID)
+        t = valid.agg(F.unix_micros(fn("reading_time")).alias("t")).first()["t"]
+        if t is not None:
+            return dt.datetime.fromtimestamp(t / 1e6, tz=dt.timezone.utc)
+    return None
 
 
 def latest_minute(spark: SparkSession, folder: str) -> dt.datetime | None:
@@ -71,7 +89,7 @@ def latest_minute(spark: SparkSession, folder: str) -> dt.datetime | None:
     The newest reading's latest window ends at its 10-second boundary plus
     20 seconds; that window's minute is the newest minute with a cell.
     """
-    newest = _epoch_bound(spark, folder, F.max)
+    newest = _epoch_bound(spark, folder, newest=True)
     if newest is None:
         return None
     boundary = newest.replace(microsecond=0) - dt.timedelta(seconds=newest.second % 10)
@@ -82,7 +100,7 @@ def latest_minute(spark: SparkSession, folder: str) -> dt.datetime | None:
 def first_minute(spark: SparkSession, folder: str) -> dt.datetime | None:
     """The earliest minute of the minute table: the minute in which the oldest
     reading's first window ends."""
-    oldest = _epoch_bound(spark, folder, F.min)
+    oldest = _epoch_bound(spark, folder, newest=False)
     if oldest is None:
         return None
     boundary = oldest.replace(microsecond=0) - dt.timedelta(seconds=oldest.second % 10)
@@ -142,9 +160,9 @@ def arrival_lateness_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_speed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid readings as canonical JSON messages, published to a JSON sink.
+    """Valid readings as canonical JSON messages, published to a message sink.
 
-    The sink is a folder of JSON lines here; pass another format and options
+    The sink is a Parquet folder here; pass another format and options
     to :func:`roadspeed.sources.messages.write_messages` for a broker.
     """
     out = os.path.join(job_folder(spark, "publish"), "messages")
