@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.formats import example_line
@@ -82,8 +82,6 @@ def example_sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lines(ex: DataFrame) -> DataFrame:
     """Examples as numbered text lines per target, oldest first."""
-    from pyspark.sql import Window
-
     order = Window.partitionBy("target_id").orderBy("label_minute")
     return ex.select(
         "target_id",
@@ -183,18 +181,21 @@ def train_models(
     workspace: str | None = None,
     as_of=None,
     threshold: float = TR.THRESHOLD,
-) -> tuple[DataFrame, DataFrame, dt.datetime, str]:
+) -> tuple[DataFrame, DataFrame, dt.datetime, str, DataFrame]:
     """The full training run for every target.
 
     Builds the examples, exports them as text, splits them, fits one model per
     trainable target, scores the held-out side, gates on accuracy, saves each
     accepted model under ``<workspace>/models/model<id>_<yyyyMMddHHmmss>``,
     appends it to the registry and writes the metrics of every trained target.
-    Returns (metrics, models, as_of, workspace).
+    Returns (metrics, models, as_of, workspace, summary), the last being the
+    look-back's minute table, stored so later steps reuse it.
     """
     workspace = workspace or job_folder(spark, "train")
     as_of = resolve_as_of(spark, folder, as_of)
-    ex = examples(spark, folder, as_of).where(F.col("label") >= 0).checkpoint()
+    summary = lookback_summary(spark, folder, as_of).checkpoint()
+    ex = X.build_examples(summary, links(spark, folder), as_of).where(F.col("label") >= 0)
+    ex = ex.checkpoint()
     write_example_text(ex, os.path.join(workspace, "examples"))
     sp = SP.split_examples(ex).checkpoint()
     counts, models = _fit_split(sp)
@@ -233,23 +234,22 @@ def train_models(
                         "accuracy", "path"),
         os.path.join(workspace, "registry"),
     )
-    return metrics, models, as_of, workspace
+    return metrics, models, as_of, workspace, summary
 
 
 def train_congestion_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, gate and publish one model per target; the run's metrics."""
-    metrics, _, _, _ = train_models(spark, folder)
+    metrics = train_models(spark, folder)[0]
     return metrics.select("target_id", "trained_at", "n_train", "n_test", "accuracy", "accepted")
 
 
 def forecast_next_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Next-minute speed class of every accepted target from its fresh model."""
-    metrics, models, as_of, workspace = train_models(spark, folder)
+    _, models, as_of, workspace, summary = train_models(spark, folder)
     registry = MS.read_registry(spark, os.path.join(workspace, "registry"))
     accepted = RU.latest_per_target(registry.withColumn("run_id", F.lit(0).cast("bigint")))
     published = models.join(accepted.select("target_id"), "target_id", "left_semi")
     label_minute = as_of + dt.timedelta(minutes=1)
-    summary = lookback_summary(spark, folder, as_of)
     vectors = X.feature_vector(summary, links(spark, folder), label_minute)
     return TR.predict(vectors, published).select(
         "target_id",

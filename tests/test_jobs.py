@@ -71,7 +71,7 @@ def test_published_messages_read_back_to_the_same_readings(spark, small):
 
 
 def test_training_run_writes_everything_it_promises(spark, medium, scratch):
-    metrics, models, as_of, workspace = training.train_models(spark, medium, scratch)
+    metrics, models, as_of, workspace, _ = training.train_models(spark, medium, scratch)
     rows = metrics.collect()
     assert rows, "at least one target trains at this size"
     for r in rows:
