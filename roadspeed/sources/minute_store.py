@@ -42,10 +42,15 @@ def with_day(cells: DataFrame) -> DataFrame:
 
 
 def write_days(cells: DataFrame, path: str) -> None:
-    """Write minute cells partitioned by day, replacing only the days present."""
+    """Write minute cells partitioned by day, replacing only the days present.
+
+    Rows are range-partitioned on (day, monitor): a day holding a large share
+    of the table is split over several writer tasks, small days share one,
+    and each task writes few day folders, so files stay few and large.
+    """
     (
         with_day(cells)
-        .repartition("day")
+        .repartitionByRange("day", "monitor_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
