@@ -25,28 +25,37 @@ def _minute_number(col: str = "minute"):
     return F.floor(F.unix_seconds(F.col(col)) / 60).cast("bigint")
 
 
-def daily_activity(readings: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per monitor and UTC day with readings: counts, mean, extremes, minute cells."""
-    per_day = readings.groupBy("monitor_id", F.to_date("event_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(F.col("speed").cast("double")).alias("avg_speed"),
-        F.min("speed").alias("min_speed"),
-        F.max("speed").alias("max_speed"),
+def daily_activity(buckets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per monitor and UTC day with readings: counts, mean, extremes, minute cells.
+
+    ``buckets`` are the 10-second bucket totals of the readings; a bucket never
+    straddles a day, so the reading statistics are exact.
+    """
+    per_day = buckets.groupBy("monitor_id", F.to_date("bucket_start").alias("day")).agg(
+        F.sum("vehicle_count").alias("readings"),
+        (F.sum("speed_sum") / F.sum("vehicle_count")).alias("avg_speed"),
+        F.min("min_speed").alias("min_speed"),
+        F.max("max_speed").alias("max_speed"),
     )
     cells_per_day = cells.groupBy("monitor_id", F.to_date("minute").alias("day")).agg(
         F.count(F.lit(1)).alias("minute_cells")
     )
     return per_day.join(cells_per_day, ["monitor_id", "day"], "left").select(
-        "monitor_id", "day", "readings", "avg_speed", "min_speed", "max_speed",
+        "monitor_id", "day", F.col("readings").cast("bigint").alias("readings"), "avg_speed",
+        "min_speed", "max_speed",
         F.coalesce("minute_cells", F.lit(0)).cast("bigint").alias("minute_cells"),
     )
 
 
-def hourly_profile(readings: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per monitor and UTC hour of day: readings, mean speed, congested share."""
-    per_hour = readings.groupBy("monitor_id", F.hour("event_time").alias("hour_of_day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg(F.col("speed").cast("double")).alias("avg_speed"),
+def hourly_profile(buckets: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per monitor and UTC hour of day: readings, mean speed, congested share.
+
+    ``buckets`` are the 10-second bucket totals of the readings; a bucket never
+    straddles an hour, so the reading statistics are exact.
+    """
+    per_hour = buckets.groupBy("monitor_id", F.hour("bucket_start").alias("hour_of_day")).agg(
+        F.sum("vehicle_count").alias("readings"),
+        (F.sum("speed_sum") / F.sum("vehicle_count")).alias("avg_speed"),
     )
     minutes = summary.groupBy("monitor_id", F.hour("minute").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("minutes"),
@@ -57,7 +66,7 @@ def hourly_profile(readings: DataFrame, summary: DataFrame) -> DataFrame:
         .select(
             "monitor_id",
             F.col("hour_of_day").cast("int").alias("hour_of_day"),
-            "readings",
+            F.col("readings").cast("bigint").alias("readings"),
             "avg_speed",
             F.coalesce("minutes", F.lit(0)).cast("bigint").alias("minutes"),
             F.coalesce("congested_minutes", F.lit(0)).cast("bigint").alias("congested_minutes"),

@@ -47,6 +47,48 @@ def window_totals(
     )
 
 
+def bucket_totals(readings: DataFrame, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """Per monitor and slide-long time bucket: sum, count, min and max speed.
+
+    Every sliding window is a union of whole buckets, so window totals, minute
+    cells and per-hour or per-day reading statistics all follow from this
+    table, which is far smaller than the readings.  Jobs that need several of
+    them aggregate the readings once, here.
+    """
+    return readings.groupBy("monitor_id", F.window("event_time", slide).alias("b")).agg(
+        F.sum(F.col("speed").cast("bigint")).alias("speed_sum"),
+        F.count(F.lit(1)).alias("vehicle_count"),
+        F.min("speed").alias("min_speed"),
+        F.max("speed").alias("max_speed"),
+    ).select(
+        "monitor_id", F.col("b.start").alias("bucket_start"), "speed_sum", "vehicle_count",
+        "min_speed", "max_speed",
+    )
+
+
+def windows_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Window totals (20 s every 10 s) summed from 10-second bucket totals.
+
+    A bucket starting at ``b`` lies in the windows starting at ``b - 10 s`` and
+    ``b``; the result equals :func:`window_totals` over the readings.
+    """
+    starts = F.explode(
+        F.array(F.col("bucket_start"), F.col("bucket_start") - F.expr("INTERVAL 10 SECONDS"))
+    ).alias("window_start")
+    return (
+        buckets.select("monitor_id", "speed_sum", "vehicle_count", starts)
+        .groupBy("monitor_id", "window_start")
+        .agg(F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count"))
+        .select(
+            "monitor_id",
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 20 SECONDS")).alias("window_end"),
+            "speed_sum",
+            "vehicle_count",
+        )
+    )
+
+
 def drop_empty(df: DataFrame) -> DataFrame:
     """Keep totals with at least one vehicle (guards every average)."""
     return df.where(F.col("vehicle_count") > 0)

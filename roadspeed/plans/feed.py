@@ -228,14 +228,26 @@ def backfill_minute_stats(spark: SparkSession, folder: str, out: str | None = No
 # ---------------------------------------------------------------- profiles
 
 
+def bucketed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """10-second bucket totals (stored) and the minute cells derived from them.
+
+    For jobs that need reading statistics and minute cells together: the feed
+    is decoded and aggregated once, and both results read the stored buckets.
+    """
+    buckets = W.bucket_totals(readings(spark, folder)).checkpoint()
+    return buckets, W.minute_last_window(W.windows_from_buckets(buckets))
+
+
 def daily_monitor_activity(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder)
-    return profiles.daily_activity(r, W.minute_cells(r))
+    """Readings, mean, extremes and minute cells per monitor and UTC day."""
+    buckets, cells = bucketed(spark, folder)
+    return profiles.daily_activity(buckets, cells)
 
 
 def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder)
-    return profiles.hourly_profile(r, W.minute_summary(W.minute_cells(r)))
+    """Readings, mean speed and congested share per monitor and hour of day."""
+    buckets, cells = bucketed(spark, folder)
+    return profiles.hourly_profile(buckets, W.minute_summary(cells))
 
 
 def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +267,9 @@ def top_congested_monitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.class_transitions(minute_summary_all(spark, folder))
+    """Class changes between consecutive minutes; the minute table is stored
+    once and joined with itself."""
+    return profiles.class_transitions(minute_summary_all(spark, folder).checkpoint())
 
 
 def speed_band_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,8 @@ def examples(
     spark: SparkSession, folder: str, as_of=None, hours: int = X.HOURS, lags: int = X.LAGS
 ) -> DataFrame:
     as_of = resolve_as_of(spark, folder, as_of)
-    summary = lookback_summary(spark, folder, as_of, hours, lags)
+    # Labels and lagged features both read the look-back cells: store them once.
+    summary = lookback_summary(spark, folder, as_of, hours, lags).checkpoint()
     return X.build_examples(summary, links(spark, folder), as_of, hours, lags)
 
 

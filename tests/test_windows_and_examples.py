@@ -179,3 +179,15 @@ def test_neighbour_lists_are_checked(spark):
                    "0012": (4, 12, True, "duplicate_neighbour"),
                    "0020": (1, 3, False, "position_conflict"),
                    "0030": (2, 6, False, "position_gap")}
+
+
+def test_windows_from_buckets_equal_windows_from_readings(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(f"{rng.randint(0, 3):04d}", at(10, 0) + dt.timedelta(seconds=rng.uniform(0, 600)),
+             rng.randint(-5, 130)) for _ in range(3000)]
+    r = readings(spark, rows)
+    direct = sorted(map(tuple, W.window_totals(r).collect()))
+    via = sorted(map(tuple, W.windows_from_buckets(W.bucket_totals(r)).collect()))
+    assert direct == via
