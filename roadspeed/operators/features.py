@@ -246,6 +246,34 @@ def align_lags(
     )
 
 
+def lag_correlation(summary: DataFrame, links: DataFrame, lags: int = LAGS) -> DataFrame:
+    """How well each neighbour's speed ``k`` minutes earlier tracks the target's.
+
+    For every usable target, neighbour position and k = 1..lags, the Pearson
+    correlation between the neighbour's avg_speed at minute t - k and the
+    target's own avg_speed at t, over all minutes where both cells exist, and
+    the number of such pairs.  Each neighbour cell is fanned out to the
+    ``lags`` minutes it can explain and equi-joined with the target's cells,
+    so the work is a few shuffles over the minute table, never a per-target
+    loop or a cross join.
+    """
+    neighbours = broadcast_if_small(usable_links(links))
+    k = F.explode(F.sequence(F.lit(1), F.lit(lags))).alias("k")
+    fanned = summary.join(neighbours, F.col("monitor_id") == F.col("neighbour_id")).select(
+        "target_id", "pos", "neighbour_id", k, "minute", F.col("avg_speed").alias("x")
+    ).withColumn("minute", F.col("minute") + F.make_dt_interval(mins=F.col("k")))
+    target = summary.select(
+        F.col("monitor_id").alias("target_id"), "minute", F.col("avg_speed").alias("y")
+    )
+    return (
+        fanned.join(target, ["target_id", "minute"])
+        .groupBy("target_id", "pos", "neighbour_id", "k")
+        .agg(F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("correlation"))
+        .select("target_id", "pos", "neighbour_id", F.col("k").cast("int").alias("lag_minutes"),
+                "pairs", "correlation")
+    )
+
+
 def sentinel_counts(examples: DataFrame) -> DataFrame:
     """Per target: examples, all-missing and partly-missing vectors, missing slots."""
     missing = F.size(F.filter("features", lambda x: x == F.lit(MISSING)))

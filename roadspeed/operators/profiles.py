@@ -78,6 +78,32 @@ def hourly_profile(buckets: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+SMOOTHING_MINUTES = 5
+
+
+def smoothed_speeds(summary: DataFrame, minutes: int = SMOOTHING_MINUTES) -> DataFrame:
+    """Trailing mean of each monitor's minute averages over ``minutes`` clock minutes.
+
+    For a cell at minute m, the mean of avg_speed over the monitor's cells in
+    minutes m - minutes + 1 to m (a range frame over clock minutes, so a
+    missing minute shortens the frame instead of reaching further back), and
+    how many cells that was.  The window is per monitor over the minute table,
+    whose rows per monitor are bounded by the time span.
+    """
+    frame = (
+        Window.partitionBy("monitor_id").orderBy("m").rangeBetween(-(minutes - 1), Window.currentRow)
+    )
+    return summary.select(
+        "monitor_id", "minute", "avg_speed", _minute_number().alias("m")
+    ).select(
+        "monitor_id",
+        "minute",
+        "avg_speed",
+        F.avg("avg_speed").over(frame).alias("smoothed_speed"),
+        F.count(F.lit(1)).over(frame).alias("cells_in_frame"),
+    )
+
+
 def congestion_episodes(summary: DataFrame) -> DataFrame:
     """Maximal runs of consecutive congested clock minutes per monitor.
 

@@ -272,6 +272,11 @@ def class_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.class_transitions(minute_summary_all(spark, folder).checkpoint())
 
 
+def smoothed_minute_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each monitor's minute averages smoothed over the trailing five clock minutes."""
+    return profiles.smoothed_speeds(minute_summary_all(spark, folder))
+
+
 def speed_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.band_histogram(readings(spark, folder))
 

@@ -347,7 +347,16 @@ SELECT '{{"monitor_id":' || to_json(monitor_id)::VARCHAR || ',"speed":"'
 FROM readings
 """
 
+SMOOTHED_SPEEDS = f"""
+WITH {WINDOWS_CTE}
+SELECT monitor_id, make_timestamp(minute_s * 1000000) AS minute, avg_speed,
+       avg(avg_speed) OVER w AS smoothed_speed, count(*) OVER w AS cells_in_frame
+FROM summary
+WINDOW w AS (PARTITION BY monitor_id ORDER BY minute_s // 60 RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
 QUERIES = {
+    "smoothed_minute_speeds": SMOOTHED_SPEEDS,
     "read_speed_messages": ALL_MESSAGES,
     "to_speed_readings": TO_SPEED_READINGS,
     "stamp_event_time": STAMPED_MESSAGES,

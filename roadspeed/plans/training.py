@@ -76,6 +76,13 @@ def align_neighbour_lags(spark: SparkSession, folder: str) -> DataFrame:
     return X.align_lags(ex, summary, links(spark, folder))
 
 
+def neighbour_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of each neighbour's earlier speed with the target's, over the
+    whole minute table, per target, position and lag."""
+    summary = feed.minute_summary_all(spark, folder).checkpoint()
+    return X.lag_correlation(summary, links(spark, folder))
+
+
 def example_sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many feature slots fell back to the missing-value sentinel."""
     return X.sentinel_counts(examples(spark, folder))

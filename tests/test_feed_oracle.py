@@ -31,6 +31,7 @@ FEED_JOBS = [
     "top_congested_monitors",
     "class_transition_counts",
     "speed_band_histogram",
+    "smoothed_minute_speeds",
 ]
 
 
