@@ -204,8 +204,9 @@ def offset_gaps(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
 def lateness(messages: DataFrame) -> DataFrame:
     """Valid distinct readings that carry a sensor stamp, with their lateness.
 
-    ``lateness_s`` is arrival_time minus event_time in seconds; it may be
-    negative when clocks disagree.
+    Columns: partition_id, msg_offset, monitor_id, lateness_s, the last being
+    arrival_time minus event_time in seconds (negative when clocks disagree).
+    Only these narrow columns are de-duplicated and shuffled.
     """
     valid = classify(messages).where(
         (F.col("outcome") == M.VALID) & F.col("event_time").isNotNull()
@@ -214,9 +215,6 @@ def lateness(messages: DataFrame) -> DataFrame:
         "partition_id",
         "msg_offset",
         "monitor_id",
-        "speed",
-        "event_time",
-        "arrival_time",
         (
             (F.unix_micros("arrival_time") - F.unix_micros("event_time")).cast("double")
             / F.lit(1_000_000.0)

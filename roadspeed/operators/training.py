@@ -113,10 +113,13 @@ def fit_softmax(
 def fit_models(train: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Fit one model per target from its training examples (labels 0-10).
 
-    ``train`` has target_id, label, features.  Returns the model table.
+    ``train`` has target_id, label_minute, label, features.  Returns the model
+    table.  Each group is ordered by label minute before fitting, so a retried
+    task fits exactly the same model whatever order the shuffle delivered.
     """
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("label_minute", kind="stable")
         x = np.stack(pdf["features"].to_numpy()).astype(float)
         y = pdf["label"].to_numpy().astype(int)
         weights, iterations = fit_softmax(x, y, num_classes)
@@ -131,7 +134,7 @@ def fit_models(train: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
 
     return (
         usable(train)
-        .select("target_id", "label", "features")
+        .select("target_id", "label_minute", "label", "features")
         .groupBy("target_id")
         .applyInPandas(fit_group, MODEL_SCHEMA)
     )

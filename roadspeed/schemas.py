@@ -56,25 +56,3 @@ TABLES = {
     "cell_dump": CELL_DUMP,
     "model_runs": MODEL_RUNS,
 }
-
-# Typed readings: one per valid, distinct message.
-READINGS = T.StructType(
-    [
-        T.StructField("partition_id", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("monitor_id", T.StringType()),
-        T.StructField("speed", T.IntegerType()),
-        T.StructField("event_time", T.TimestampType()),
-    ]
-)
-
-# The per-minute speed table: the last non-empty window ending in each minute.
-MINUTE_STATS = T.StructType(
-    [
-        T.StructField("monitor_id", T.StringType()),
-        T.StructField("minute", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("speed_sum", T.LongType()),
-        T.StructField("vehicle_count", T.LongType()),
-    ]
-)

@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 
 from roadspeed.operators.windows import with_speed
 
-CELL_COLUMNS = ["monitor_id", "minute", "window_end", "speed_sum", "vehicle_count"]
-
 BATCHED_SCHEMA = T.StructType(
     [
         T.StructField("monitor_id", T.StringType()),
