@@ -118,10 +118,10 @@ def build_examples(
         "monitor_id", "minute", "avg_speed", "speed_class"
     )
     neighbours = broadcast_if_small(usable_links(links))
-    targets = neighbours.select("target_id", "n").distinct()
+    targets = broadcast_if_small(usable_links(links).select("target_id", "n").distinct())
 
     labels = cells.where(F.col("minute").between(F.lit(first_label), F.lit(last_label))).join(
-        F.broadcast(targets), F.col("monitor_id") == F.col("target_id")
+        targets, F.col("monitor_id") == F.col("target_id")
     )
     label_rows = labels.select(
         "target_id",

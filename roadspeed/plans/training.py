@@ -21,7 +21,7 @@ from roadspeed.operators import split as SP
 from roadspeed.operators import training as TR
 from roadspeed.plans import feed
 from roadspeed.session import job_folder, use_utc
-from roadspeed.sources import models as MS, tables
+from roadspeed.sources import minute_store, models as MS, tables
 
 
 def links(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +37,17 @@ def resolve_as_of(spark: SparkSession, folder: str, as_of=None) -> dt.datetime:
     return X._minute(as_of)
 
 
-def lookback_summary(spark: SparkSession, folder: str, as_of, hours=X.HOURS, lags=X.LAGS):
+def lookback_summary(
+    spark: SparkSession, folder: str, as_of, hours=X.HOURS, lags=X.LAGS, store: str | None = None
+):
+    """Minute cells (with averages) that the look-back ending at ``as_of`` uses.
+
+    From the stored day-partitioned minute table at ``store`` when given (only
+    the touched days are read), else derived from the messages of that range.
+    """
     lo, hi = X.cells_needed(as_of, hours, lags)
+    if store is not None:
+        return minute_store.scan_range(spark, store, lo, hi)
     return feed.minute_summary_between(spark, folder, lo, hi)
 
 
@@ -189,6 +198,7 @@ def train_models(
     workspace: str | None = None,
     as_of=None,
     threshold: float = TR.THRESHOLD,
+    store: str | None = None,
 ) -> tuple[DataFrame, DataFrame, dt.datetime, str, DataFrame]:
     """The full training run for every target.
 
@@ -196,12 +206,14 @@ def train_models(
     trainable target, scores the held-out side, gates on accuracy, saves each
     accepted model under ``<workspace>/models/model<id>_<yyyyMMddHHmmss>``,
     appends it to the registry and writes the metrics of every trained target.
+    With ``store`` (a day-partitioned minute table such as a backfill or a
+    compacted ingest writes) the look-back cells are read from it.
     Returns (metrics, models, as_of, workspace, summary), the last being the
     look-back's minute table, stored so later steps reuse it.
     """
     workspace = workspace or job_folder(spark, "train")
     as_of = resolve_as_of(spark, folder, as_of)
-    summary = lookback_summary(spark, folder, as_of).checkpoint()
+    summary = lookback_summary(spark, folder, as_of, store=store).checkpoint()
     ex = X.build_examples(summary, links(spark, folder), as_of).where(F.col("label") >= 0)
     ex = ex.checkpoint()
     write_example_text(ex, os.path.join(workspace, "examples"))

@@ -75,6 +75,18 @@ def scan(spark: SparkSession, path: str, days=None, monitors=None) -> DataFrame:
     return df
 
 
+def scan_range(spark: SparkSession, path: str, lo, hi) -> DataFrame:
+    """Stored minute cells with minutes in ``[lo, hi]``, with averages.
+
+    The days the range touches prune the day partitions; the minute bounds
+    then reach the Parquet scan.  Works on a backfilled or compacted table.
+    """
+    first, last = _as_date(lo), _as_date(hi)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    cells = scan(spark, path, days=days).where(F.col("minute").between(F.lit(lo), F.lit(hi)))
+    return with_speed(cells.select("monitor_id", "minute", "speed_sum", "vehicle_count"))
+
+
 def scan_summary(cells: DataFrame, days=None, monitors=None) -> DataFrame:
     """Filter a minute table (stored or computed) by UTC day and monitor."""
     df = cells
@@ -139,6 +151,8 @@ def compact(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 def _as_date(d) -> dt.date:
     if isinstance(d, dt.datetime):
+        if d.tzinfo is not None:
+            d = d.astimezone(dt.timezone.utc)
         return d.date()
     if isinstance(d, str):
         return dt.date.fromisoformat(d)

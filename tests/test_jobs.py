@@ -117,3 +117,18 @@ def test_fitted_models_have_eleven_classes_per_slot(spark, medium):
     assert {r["target_id"] for r in counts} == trainable
     for r in counts:
         assert r["classes"] == 11 and r["n"] == 11 * (r["max_slot"] + 1)
+
+
+def test_training_from_the_stored_minute_table_matches_the_feed(spark, medium, scratch):
+    from roadspeed.operators import features as X
+
+    feed.backfill_minute_stats(spark, medium, scratch)
+    as_of = training.resolve_as_of(spark, medium)
+    store = os.path.join(scratch, "minute_stats")
+    from_store = training.lookback_summary(spark, medium, as_of, store=store)
+    from_feed = training.lookback_summary(spark, medium, as_of)
+    assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, from_feed.collect()))
+    links = training.links(spark, medium)
+    a = X.build_examples(from_store, links, as_of).collect()
+    b = X.build_examples(from_feed, links, as_of).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
