@@ -63,6 +63,46 @@ def classify(messages: DataFrame) -> DataFrame:
     )
 
 
+def staged(messages: DataFrame) -> DataFrame:
+    """Decoded messages in a narrow, storable form: one decode serves many jobs.
+
+    Columns: partition_id, msg_offset, arrival_time, reading_time, monitor_id,
+    speed, outcome, and value (the raw text, kept only for rejected messages,
+    which need it for inspection and replay).  Written partitioned by outcome,
+    it lets readings and quarantine each read only their own part.
+    """
+    return classify(messages).select(
+        "partition_id",
+        "msg_offset",
+        "arrival_time",
+        "reading_time",
+        "monitor_id",
+        "speed",
+        "outcome",
+        F.when(F.col("outcome") != M.VALID, F.col("value")).alias("value"),
+    )
+
+
+def readings_from_staged(staged_rows: DataFrame) -> DataFrame:
+    """Typed readings from staged messages (the same rows as :func:`to_readings`)."""
+    return (
+        staged_rows.where(F.col("outcome") == M.VALID)
+        .select("partition_id", "msg_offset", "monitor_id", "speed",
+                F.col("reading_time").alias("event_time"))
+        .distinct()
+    )
+
+
+def quarantine_from_staged(staged_rows: DataFrame) -> DataFrame:
+    """Rejected distinct messages from staged messages (as :func:`quarantine`)."""
+    return (
+        staged_rows.where(F.col("outcome") != M.VALID)
+        .select("partition_id", "msg_offset", "arrival_time", "value",
+                F.col("outcome").alias("reason"))
+        .distinct()
+    )
+
+
 def to_readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed readings, one per valid distinct message.
 

@@ -212,14 +212,20 @@ def late_reading_impact(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_minute_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the day-partitioned minute table from all stored messages.
 
-    Only the days present in the input are replaced, so running it twice
-    gives the same table.  Invalid messages are written to a quarantine table
-    beside it.
+    The feed is decoded once into a staged table partitioned by outcome; the
+    minute table is built from its ``valid`` part and invalid messages are
+    written to a quarantine table from the other parts.  Only the days present
+    in the input are replaced, so running it twice gives the same table.
     """
     out = out or job_folder(spark, "backfill")
-    msgs = messages(spark, folder)
-    R.quarantine(msgs).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    minute_store.write_days(W.minute_cells(R.to_readings(msgs)), os.path.join(out, "minute_stats"))
+    stage_path = os.path.join(out, "staged")
+    R.staged(messages(spark, folder)).write.mode("overwrite").partitionBy("outcome").parquet(
+        stage_path
+    )
+    stage = spark.read.parquet(stage_path)
+    R.quarantine_from_staged(stage).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    cells = W.minute_cells(R.readings_from_staged(stage))
+    minute_store.write_days(cells, os.path.join(out, "minute_stats"))
     return minute_store.read_days(spark, os.path.join(out, "minute_stats")).select(
         "monitor_id", "minute", "speed_sum", "vehicle_count"
     )
