@@ -14,9 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Make the session time zone UTC so day, hour and minute are UTC values."""
+    """Prepare the session for the jobs.
+
+    Makes the session time zone UTC so day, hour and minute are UTC values,
+    and, when the session names ``spark.checkpoint.dir`` but the context has
+    no checkpoint folder yet, hands that folder to the context so that
+    ``DataFrame.checkpoint()`` writes there.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(named)
     return spark
 
 
