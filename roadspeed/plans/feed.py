@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions import messages as M
 from roadspeed.operators import profiles, readings as R, windows as W
-from roadspeed.session import job_folder, use_utc
+from roadspeed.session import job_folder, prepare_session
 from roadspeed.sources import messages as S, minute_store, tables
 
 LATE_AFTER_S = 20
@@ -25,7 +25,7 @@ BOUND_PROBE = dt.timedelta(minutes=10)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.speed_messages(spark, folder)
 
 
@@ -113,7 +113,7 @@ def first_minute(spark: SparkSession, folder: str) -> dt.datetime | None:
 
 def read_speed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored message, repeats included, columns unchanged."""
-    use_utc(spark)
+    prepare_session(spark)
     return S.read_messages(spark, tables.table_path(folder, "speed_messages"))
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.operators import runs as RU
-from roadspeed.session import job_folder, use_utc
+from roadspeed.session import job_folder, prepare_session
 from roadspeed.sources import models as MS, tables
 
 REGISTRY_AT = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.model_runs(spark, folder)
 
 

@@ -20,12 +20,12 @@ from roadspeed.operators import runs as RU
 from roadspeed.operators import split as SP
 from roadspeed.operators import training as TR
 from roadspeed.plans import feed
-from roadspeed.session import job_folder, use_utc
+from roadspeed.session import job_folder, prepare_session
 from roadspeed.sources import minute_store, models as MS, tables
 
 
 def links(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.monitor_links(spark, folder)
 
 

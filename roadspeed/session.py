@@ -1,7 +1,7 @@
 """Session settings the jobs rely on.
 
 Every time in this package is UTC: minutes, days and hours of day are UTC clock
-values.  Jobs call :func:`use_utc` before building plans, because Spark resolves
+values.  Jobs call :func:`prepare_session` before building plans, because Spark resolves
 time-zone-aware expressions when a DataFrame is analysed.
 """
 
@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
+def prepare_session(spark: SparkSession) -> SparkSession:
     """Prepare the session for the jobs.
 
     Makes the session time zone UTC so day, hour and minute are UTC values,
