@@ -108,7 +108,7 @@ def to_readings(messages: DataFrame, on_error: str = "drop") -> DataFrame:
 
     Columns: partition_id, msg_offset, monitor_id, speed, event_time (the
     reading time).  ``on_error="fail"`` raises on the first invalid message,
-    which is how the original consumer behaved; the default drops it.
+    for feeds that must be clean; the default drops it.
     """
     classified = classify(messages)
     if on_error == "fail":

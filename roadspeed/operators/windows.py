@@ -3,9 +3,9 @@
 Windows are ``[start, start + length)`` with ``start`` a multiple of the slide
 since the Unix epoch, so with the defaults every reading lies in exactly two
 20-second windows.  A window belongs to the minute that contains its end; each
-minute keeps the totals of its last non-empty window, which is what repeated
-writes of one minute field in the original store amounted to.  That is
-deliberately not a one-minute total; :func:`exact_minute_totals` is.
+minute keeps the totals of its last non-empty window, which is what a minute
+field of the legacy key-value store holds.  That is deliberately not a
+one-minute total; :func:`exact_minute_totals` is.
 
 Both aggregations are keyed by monitor *and* time, so a monitor sending a large
 share of the feed still spreads over many keys, and Spark's partial aggregation

@@ -99,7 +99,7 @@ def test_examples_follow_the_slot_layout(spark):
 
 
 def brute_force_examples(cells, links, as_of, hours=1, lags=3):
-    """Examples by direct lookup, the way the original loop built them."""
+    """Examples by direct lookup: loop over targets, label minutes, lags, positions."""
     table = {(m, t): s / c for m, t, s, c in cells}
     by_target = {}
     for t, n, p in links:
