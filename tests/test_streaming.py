@@ -110,3 +110,25 @@ def test_message_stream_keeps_rows_unchanged(spark, small, scratch):
                          trigger=ONCE)
     q.awaitTermination()
     assert_same(spark.read.parquet(out), duck(small), feed_sql.QUERIES["read_speed_messages"])
+
+
+def test_window_totals_and_minute_counts_across_restarts(spark, small, scratch):
+    from roadspeed.streaming.ingest import latest_updates
+
+    rows = sorted(feed_rows(small), key=lambda r: r[2])
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    windows, minutes = os.path.join(scratch, "windows"), os.path.join(scratch, "minutes")
+    half = len(rows) // 2
+    for i, chunk in enumerate([rows[:half], rows[half:] + rows[:30]]):
+        drop_file(inbox, f"part{i}", chunk)
+        run([I.start_window_totals(S.read_messages(spark, inbox, streaming=True), windows,
+                                   os.path.join(scratch, "ck_w"), ONCE)])
+        run([I.start_minute_counts(S.read_messages(spark, inbox, streaming=True), minutes,
+                                   os.path.join(scratch, "ck_m"), ONCE)])
+    con = duck(small)
+    assert_same(latest_updates(spark, windows, ["monitor_id", "window_start"]), con,
+                feed_sql.QUERIES["window_speed_totals"],
+                ["monitor_id", "window_start", "window_end", "speed_sum", "vehicle_count"])
+    assert_same(latest_updates(spark, minutes, ["monitor_id", "minute"]), con,
+                feed_sql.QUERIES["stream_readings_per_minute"])
