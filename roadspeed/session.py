@@ -17,32 +17,31 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Prepare the session for the jobs.
 
     Makes the session time zone UTC so day, hour and minute are UTC values,
-    and, when the session names ``spark.checkpoint.dir`` but the context has
-    no checkpoint folder yet, hands that folder to the context so that
-    ``DataFrame.checkpoint()`` writes there.
+    and makes sure the context has a checkpoint folder (see
+    :func:`checkpoint_root`) so ``DataFrame.checkpoint()`` can write.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if named and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(named)
+    checkpoint_root(spark)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for stored intermediates, job outputs and models.
 
-    Jobs that write tables, stream checkpoints or models put them below this
-    folder so that every executor sees them and a lost executor loses nothing.
-    Raises when the setting is missing: a cluster must name a shared folder.
+    The context's checkpoint folder when set; else the folder the session
+    names in ``spark.checkpoint.dir``; else a folder below Spark's warehouse
+    directory, which a cluster keeps on shared storage.  The chosen folder is
+    handed to the context so ``DataFrame.checkpoint()`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
+        root = spark.conf.get("spark.checkpoint.dir", None) or (
+            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadspeed_checkpoints"
         )
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
