@@ -59,4 +59,5 @@ def speed_band(speed: Column) -> Column:
 
 
 def is_congested(cls: Column) -> Column:
+    """True for the congested classes (average below 20 km/h)."""
     return cls.isin(*CONGESTED_CLASSES)

@@ -90,7 +90,7 @@ def usable_links(links: DataFrame) -> DataFrame:
 
 def label_window(as_of, hours: int = HOURS, lags: int = LAGS) -> tuple:
     """First and last label minute for a look-back of ``hours`` ending at ``as_of``."""
-    as_of = _minute(as_of)
+    as_of = utc_minute(as_of)
     return as_of - dt.timedelta(minutes=60 * hours - lags), as_of
 
 
@@ -180,7 +180,7 @@ def feature_vector(
     Used to forecast the minute after the newest data.  Columns: target_id,
     label_minute, features.
     """
-    label_minute = _minute(label_minute)
+    label_minute = utc_minute(label_minute)
     lo = label_minute - dt.timedelta(minutes=lags)
     cells = summary.where(
         (F.col("minute") >= F.lit(lo)) & (F.col("minute") < F.lit(label_minute))
@@ -291,7 +291,7 @@ def sentinel_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _minute(ts) -> dt.datetime:
+def utc_minute(ts) -> dt.datetime:
     """A UTC-aware datetime truncated to the minute (naive values are UTC).
 
     Literals are built from aware values so Spark never reads them in the

@@ -25,19 +25,23 @@ BOUND_PROBE = dt.timedelta(minutes=10)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed, read with its declared schema in a UTC session."""
     prepare_session(spark)
     return tables.speed_messages(spark, folder)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed readings of the stored feed, one per valid distinct message."""
     return R.to_readings(messages(spark, folder))
 
 
 def minute_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-minute speed table (last window per minute) of the stored feed."""
     return W.minute_cells(readings(spark, folder))
 
 
 def minute_summary_all(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole minute table with average speed and speed class."""
     return W.minute_summary(minute_table(spark, folder))
 
 
@@ -257,18 +261,22 @@ def hourly_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def congestion_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximal runs of consecutive minutes in speed class 0 or 1, per monitor."""
     return profiles.congestion_episodes(minute_summary_all(spark, folder))
 
 
 def silent_monitor_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of five or more minutes without a cell inside each monitor's span."""
     return profiles.silent_gaps(minute_summary_all(spark, folder))
 
 
 def monitor_minute_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the minutes between a monitor's first and last cell that have a cell."""
     return profiles.coverage(minute_summary_all(spark, folder))
 
 
 def top_congested_monitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten monitors with the most congested minutes."""
     return profiles.top_congested(minute_summary_all(spark, folder))
 
 
@@ -284,12 +292,15 @@ def smoothed_minute_speeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_band_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings per monitor in 10 km/h bands with one open top band."""
     return profiles.band_histogram(readings(spark, folder))
 
 
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile speed per monitor, within 1% rank error."""
     return profiles.speed_quantiles(readings(spark, folder))
 
 
 def approx_active_monitors_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and the estimated number of distinct reporting monitors per minute."""
     return profiles.active_monitors(readings(spark, folder))

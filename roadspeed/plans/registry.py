@@ -16,6 +16,7 @@ REGISTRY_AT = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The training-run log, read with its declared schema in a UTC session."""
     prepare_session(spark)
     return tables.model_runs(spark, folder)
 

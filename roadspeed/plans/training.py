@@ -25,16 +25,18 @@ from roadspeed.sources import minute_store, models as MS, tables
 
 
 def links(spark: SparkSession, folder: str) -> DataFrame:
+    """The neighbour configuration, read with its declared schema in a UTC session."""
     prepare_session(spark)
     return tables.monitor_links(spark, folder)
 
 
 def resolve_as_of(spark: SparkSession, folder: str, as_of=None) -> dt.datetime:
+    """The look-back end: ``as_of`` truncated to the minute, by default the newest minute."""
     if as_of is None:
         as_of = feed.latest_minute(spark, folder)
         if as_of is None:
             raise ValueError("the feed has no valid reading, so there is no as_of minute")
-    return X._minute(as_of)
+    return X.utc_minute(as_of)
 
 
 def lookback_summary(
@@ -54,6 +56,7 @@ def lookback_summary(
 def examples(
     spark: SparkSession, folder: str, as_of=None, hours: int = X.HOURS, lags: int = X.LAGS
 ) -> DataFrame:
+    """Training examples of every usable target over the look-back ending at ``as_of``."""
     as_of = resolve_as_of(spark, folder, as_of)
     # Labels and lagged features both read the look-back cells: store them once.
     summary = lookback_summary(spark, folder, as_of, hours, lags).checkpoint()
@@ -61,6 +64,7 @@ def examples(
 
 
 def split(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Examples with their hash-split side."""
     return SP.split_examples(examples(spark, folder, as_of))
 
 

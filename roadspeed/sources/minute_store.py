@@ -36,6 +36,7 @@ BATCHED_SCHEMA = T.StructType(
 
 
 def with_day(cells: DataFrame) -> DataFrame:
+    """Add the UTC ``day`` partition column of each cell's minute."""
     return cells.withColumn("day", F.to_date("minute"))
 
 

@@ -38,16 +38,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def speed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw message feed, spread over all cores when it has few splits."""
     return spread(read_table(spark, folder, "speed_messages"))
 
 
 def monitor_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each target's ordered neighbour list."""
     return read_table(spark, folder, "monitor_links")
 
 
 def cell_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The export of the legacy key-value minute store."""
     return read_table(spark, folder, "cell_dump")
 
 
 def model_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of training runs."""
     return read_table(spark, folder, "model_runs")
