@@ -132,3 +132,20 @@ def test_window_totals_and_minute_counts_across_restarts(spark, small, scratch):
                 ["monitor_id", "window_start", "window_end", "speed_sum", "vehicle_count"])
     assert_same(latest_updates(spark, minutes, ["monitor_id", "minute"]), con,
                 feed_sql.QUERIES["stream_readings_per_minute"])
+
+
+def test_upsert_replay_changes_nothing_and_ties_go_to_the_later_batch(spark, scratch):
+    path = os.path.join(scratch, "cells")
+    schema = "monitor_id string, window_start timestamp, window_end timestamp, speed_sum bigint, vehicle_count bigint"
+    end = at(50)
+    first = spark.createDataFrame([("0001", at(30), end, 30, 2), ("0001", at(20), at(40), 10, 1)], schema)
+    second = spark.createDataFrame([("0001", at(30), end, 90, 3)], schema)
+    minute_store.upsert_batch(first, path, 0)
+    minute_store.upsert_batch(second, path, 1)
+    before = sorted(map(tuple, minute_store.resolve(spark, path).collect()))
+    minute_store.upsert_batch(second, path, 1)  # replay of batch 1
+    after = sorted(map(tuple, minute_store.resolve(spark, path).collect()))
+    assert before == after
+    assert [(r[0], r[3], r[4]) for r in after] == [("0001", 90, 3)]
+    compacted = minute_store.compact(spark, path, os.path.join(scratch, "compacted"))
+    assert [(r["speed_sum"], r["vehicle_count"]) for r in compacted.collect()] == [(90, 3)]
