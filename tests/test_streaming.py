@@ -46,7 +46,7 @@ def test_ingest_across_restarts_equals_the_batch_table(spark, small, scratch):
     rows = sorted(feed_rows(small), key=lambda r: r[2])
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
-    cells, checkpoint, bad = (os.path.join(scratch, p) for p in ("cells", "ckpt", "bad"))
+    cells, checkpoint, staged = (os.path.join(scratch, p) for p in ("cells", "ckpt", "staged"))
     third = len(rows) // 3
     chunks = [rows[:third], rows[third:2 * third], rows[2 * third:]]
     # Re-deliver some messages of the first chunk inside the last one.
@@ -54,13 +54,13 @@ def test_ingest_across_restarts_equals_the_batch_table(spark, small, scratch):
     for i, chunk in enumerate(chunks):
         drop_file(inbox, f"part{i}", chunk)
         stream = S.read_messages(spark, inbox, streaming=True)
-        run(I.start_ingest(stream, cells, checkpoint, quarantine_path=bad, trigger=ONCE))
+        run(I.start_ingest(stream, cells, checkpoint, staged, trigger=ONCE))
     resolved = minute_store.resolve(spark, cells)
     assert_same(resolved, duck(small), feed_sql.QUERIES["minute_last_window"])
     # Replaying a batch folder that was already written changes nothing.
     again = minute_store.resolve(spark, cells).count()
     assert again == resolved.count()
-    quarantined = spark.read.parquet(bad)
+    quarantined = I.read_quarantine(spark, staged)
     assert_same(quarantined, duck(small), feed_sql.QUERIES["quarantine_bad_messages"])
 
 
@@ -95,7 +95,7 @@ def test_readings_later_than_the_allowance_are_dropped(spark, scratch):
     for i, chunk in enumerate([first, second]):
         drop_file(inbox, f"part{i}", chunk)
         run(I.start_ingest(S.read_messages(spark, inbox, streaming=True), cells, checkpoint,
-                           trigger=ONCE, lateness="20 seconds"))
+                           os.path.join(scratch, "staged"), trigger=ONCE, lateness="20 seconds"))
     got = {(r["monitor_id"], r["minute"].strftime("%H%M")): (r["speed_sum"], r["vehicle_count"])
            for r in minute_store.resolve(spark, cells).collect()}
     assert got == {("0001", "1000"): (90, 3), ("0001", "1001"): (30, 1)}
