@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadspeed.operators import runs as RU
 from roadspeed.session import job_folder, prepare_session

@@ -6,7 +6,6 @@ import contextlib
 import datetime as dt
 import io
 
-from pyspark.sql import functions as F
 
 from roadspeed.operators import readings as R
 from roadspeed.plans import feed, training
