@@ -32,6 +32,7 @@ def links(spark, rows=LINKS):
 
 
 def cyclic_cells(minutes=61, speeds=(5, 45, 85)):
+    """Made-up minute cells whose speeds repeat 5, 45, 85 km/h at every monitor."""
     return [(m, START + dt.timedelta(minutes=i), speeds[i % len(speeds)], 1)
             for i in range(minutes) for m in ("0003", "0004", "0005", "0006", "0007")]
 

@@ -25,6 +25,8 @@ def readings(spark, rows):
     )
 
 
+# Readings made up for the test: overwrites within a minute, a reading on a
+# window edge, and one whose windows end on the next day.
 READINGS = [
     ("0001", at(10, 0, 5), 40), ("0001", at(10, 0, 15), 50), ("0001", at(10, 0, 35), 10),
     ("0001", at(10, 0, 45), 20), ("0001", at(10, 0, 55), 30),
@@ -79,6 +81,7 @@ def summary_of(spark, cells):
         rows, "monitor_id string, minute timestamp, speed_sum bigint, vehicle_count bigint"))
 
 
+# A neighbour configuration and minute cells made up for the test.
 LINKS = [("0005", "0003", 0), ("0005", "0004", 1), ("0005", "0005", 2), ("0005", "0006", 3),
          ("0005", "0007", 4), ("0015", "0013", 0), ("0015", "0014", 1), ("0015", "0015", 2),
          ("0015", "0016", 3), ("0015", "0017", 4)]
