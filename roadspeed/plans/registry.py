@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadspeed.operators import runs as RU
+from roadspeed.plans import feed
 from roadspeed.session import job_folder, prepare_session
 from roadspeed.sources import models as MS, tables
 
@@ -60,6 +62,27 @@ def registry_as_of(spark: SparkSession, folder: str, at=REGISTRY_AT) -> DataFram
     return RU.registered_as_of(RU.accepted_paths(runs(spark, folder)), at)
 
 
+def registry_model_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """How old each target's registered model is against the newest traffic.
+
+    Per target with a registered model: that run, the newest minute of the
+    minute table, and the whole minutes from the run's training time to that
+    minute, to spot targets whose model should be retrained.
+    """
+    newest = feed.latest_minute(spark, folder)
+    latest = RU.latest_per_target(RU.accepted_paths(runs(spark, folder)))
+    return latest.select(
+        "target_id",
+        "run_id",
+        "trained_at",
+        "accuracy",
+        F.lit(newest).cast("timestamp").alias("feed_minute"),
+        F.floor(
+            (F.unix_seconds(F.lit(newest).cast("timestamp")) - F.unix_seconds("trained_at")) / 60
+        ).cast("bigint").alias("staleness_minutes"),
+    )
+
+
 def model_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per target: runs, accepted runs, failed evaluations and accuracy range."""
     return RU.run_summary(runs(spark, folder))

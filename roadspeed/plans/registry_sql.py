@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the run-log and registry jobs."""
 
+from roadspeed.plans.feed_sql import WINDOWS_CTE
+
 # Distinct runs with the publication decision.
 GATED_RUNS_CTE = """
 runs AS (SELECT DISTINCT * FROM model_runs),
@@ -60,7 +62,23 @@ SELECT target_id, count(*)::BIGINT AS runs, count(*) FILTER (WHERE accepted)::BI
 FROM gated GROUP BY ALL
 """
 
+MODEL_STALENESS = f"""
+WITH {WINDOWS_CTE},
+{GATED_RUNS_CTE},
+newest AS (SELECT max(minute_s) AS minute_s FROM cells),
+latest AS (
+  SELECT target_id, arg_max(run_id, (epoch_us(trained_at), run_id)) AS run_id,
+         max(trained_at) AS trained_at,
+         arg_max(accuracy, (epoch_us(trained_at), run_id)) AS accuracy
+  FROM gated WHERE accepted GROUP BY ALL
+)
+SELECT target_id, run_id, trained_at, accuracy, make_timestamp(minute_s * 1000000) AS feed_minute,
+       floor((minute_s - epoch(trained_at)) / 60)::BIGINT AS staleness_minutes
+FROM latest, newest
+"""
+
 QUERIES = {
+    "registry_model_staleness": MODEL_STALENESS,
     "accuracy_gate": GATE_DECISIONS,
     "versioned_model_paths": MODEL_PATHS,
     "register_accepted_models": REGISTRY_ENTRIES,
