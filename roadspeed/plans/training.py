@@ -282,6 +282,40 @@ def forecast_next_minute(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_accuracy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted models against the persistence forecast, per target and UTC day.
+
+    Runs a training run, then scores each accepted target's model and the
+    forecast "the next minute keeps the current class" on the same held-out
+    label minutes (a missing previous cell counts as wrong).  One row per
+    accepted target and day of label minute: examples, correct forecasts of
+    each kind and both accuracies, so a model that does not beat persistence
+    stands out.
+    """
+    metrics, models, as_of, _, summary = train_models(spark, folder)
+    accepted = metrics.where("accepted").select("target_id")
+    ex = X.build_examples(summary, links(spark, folder), as_of).join(
+        accepted, "target_id", "left_semi"
+    )
+    test = _test_side(SP.split_examples(ex))
+    previous = summary.select(
+        F.col("monitor_id").alias("target_id"),
+        (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("label_minute"),
+        F.col("speed_class").alias("persisted"),
+    )
+    scored = TR.predict(test, models).join(previous, ["target_id", "label_minute"], "left")
+    return (
+        scored.groupBy("target_id", F.to_date("label_minute").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("examples"),
+            F.count_if(F.col("prediction") == F.col("label")).alias("model_correct"),
+            F.count_if(F.col("persisted") == F.col("label")).alias("persistence_correct"),
+        )
+        .withColumn("model_accuracy", F.col("model_correct") / F.col("examples"))
+        .withColumn("persistence_accuracy", F.col("persistence_correct") / F.col("examples"))
+    )
+
+
 def chronological_split_training(spark: SparkSession, folder: str) -> DataFrame:
     """Per-target models trained on the older 60% of examples, tested on the rest."""
     ex = SP.usable(examples(spark, folder))

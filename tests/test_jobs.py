@@ -132,3 +132,18 @@ def test_training_from_the_stored_minute_table_matches_the_feed(spark, medium, s
     a = X.build_examples(from_store, links, as_of).collect()
     b = X.build_examples(from_feed, links, as_of).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_backtest_compares_models_with_persistence_on_the_same_minutes(spark, medium):
+    rows = training.forecast_accuracy_backtest(spark, medium).collect()
+    accepted = {r["target_id"]: r for r in training.train_congestion_models(spark, medium).collect()
+                if r["accepted"]}
+    assert {r["target_id"] for r in rows} == set(accepted)
+    for r in rows:
+        assert 0 <= r["model_correct"] <= r["examples"]
+        assert 0 <= r["persistence_correct"] <= r["examples"]
+        assert r["model_accuracy"] == r["model_correct"] / r["examples"]
+    for target, metric in accepted.items():
+        assert sum(r["examples"] for r in rows if r["target_id"] == target) == metric["n_test"]
+        correct = sum(r["model_correct"] for r in rows if r["target_id"] == target)
+        assert correct / metric["n_test"] == metric["accuracy"]
