@@ -10,9 +10,9 @@ to share by chance.  In the band of the smallest sets every shingle is a
 segment of its own.
 
 Who shares too few announcements with anybody is dropped.  The others are
-compared exactly, first with one set for each shared announcement, which joins
-a group of near copies without comparing all its pairs, then across the groups
-that this leaves.
+compared exactly where they share one of their rarest announcements: first with
+one set for each, which joins a group of near copies without comparing all its
+pairs, then across the groups that this leaves.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ FIRST_BAND, BAND_FACTOR = 64, 4
 #: Segments of a band for each shingle of its smallest sets.
 SEGMENTS = 2.5
 _BAND_BITS = 5
+#: Longs of a set's parity sketch.
+SKETCH_LONGS = 32
 
 
 def shingle_sets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +80,17 @@ def set_names(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def spare(size: int | np.ndarray) -> int | np.ndarray:
     """Announcements beyond the differences that two similar sets can have."""
-    return 1 + size // 12
+    return 1 + size // 8
+
+
+def _needed() -> Column:
+    """Announcements that a set shares with any similar one.
+
+    Each of two similar sets has at least 3 / 4 of the other's to spare, all of
+    which they share.  Where shingles are dealt into segments some may lie
+    together, so a third less is asked for there.
+    """
+    return 1 + F.floor(F.when(F.col("band") == 0, F.col("size") * 3 / 32).otherwise(F.col("size") / 16))
 
 
 def announcements(shingle: np.ndarray, bounds: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,16 +162,30 @@ def _announce(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("text"), run, "key long, name long")
 
 
+def parities(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A sketch of each set: bits that tell whether an odd number of its shingles falls on them.
+
+    Every shingle that only one of two sets has flips one bit, so the sets
+    differ in at least as many shingles as their sketches do in bits.
+    """
+    size, bits = len(bounds) - 1, 64 * SKETCH_LONGS
+    place = np.repeat(np.arange(size), np.diff(bounds)) * bits + (shingle % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=size * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _contents(docs: DataFrame) -> DataFrame:
-    """Per document its ``doc_id`` and its shingles."""
+    """Per document its ``doc_id``, its shingles, their number and their sketch."""
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch.column("text")):
             shingle, bounds = shingle_sets(piece)
-            ids = batch.column("doc_id").slice(piece.first, len(piece))
-            yield pa.RecordBatch.from_arrays([ids, lists(shingle.view(np.int64), np.diff(bounds), pa.int64())], ["doc_id", "shingles"])
+            size = np.diff(bounds)
+            sketch = lists(parities(shingle, bounds), np.full(len(piece), SKETCH_LONGS), pa.int64())
+            columns = [batch.column("doc_id").slice(piece.first, len(piece)), pa.array(size), sketch, lists(shingle.view(np.int64), size, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "shingles"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, shingles array<long>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, size long, sketch array<long>, shingles array<long>")
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -173,12 +199,23 @@ def _band() -> Column:
 
 
 def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are as similar as asked for, by their whole sets."""
-    left = contents.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left"))
-    right = contents.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right"))
-    both = F.size(F.array_intersect("left", "right"))
-    similar = 100 * both >= SIMILARITY * (F.size("left") + F.size("right") - both)
-    return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
+    """The pairs ``a``, ``b`` that are as similar as asked for, by their whole sets.
+
+    Sketches rule out most of the others before the sets themselves are moved.
+    """
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(contents.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{end}_{c}") for c in columns)), end)
+        return pairs
+
+    flipped = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    # With n shingles in both sets together, d of them in one only, the similarity is (n - d) / (n + d).
+    possible = (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (F.col("a_size") + F.col("b_size"))
+    pairs = with_both(pairs, "size", "sketch").where(possible).select("a", "b")
+    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    similar = 100 * both >= SIMILARITY * (F.size("a_shingles") + F.size("b_shingles") - both)
+    return with_both(pairs, "shingles").where(similar).select("a", "b")
 
 
 def link_groups(docs: DataFrame) -> DataFrame:
@@ -193,10 +230,14 @@ def link_groups(docs: DataFrame) -> DataFrame:
     named = described.where("size > 0").groupBy("name").agg(F.min("doc_id").alias("speaker"), F.first("size").alias("size"))
     shared = stored(_shared(_announce(docs)).distinct())
     heard = shared.groupBy("name", _band().alias("band")).count().join(named, "name")
-    # Two similar sets share as many announcements as each has to spare; half of that leaves room for chance in dealing.
-    heard = heard.where(F.col("count") >= 1 + F.floor(F.col("size") / 24)).select("name", "band", "speaker", "size")
-    members = shared.withColumn("band", _band()).join(heard, ["name", "band"])
-    members = stored(_shared(members).select("key", F.col("speaker").alias("node"), "size"))
+    heard = heard.where(F.col("count") >= _needed()).select("name", "band", "speaker", "size")
+    members = _shared(shared.withColumn("band", _band()).join(heard, ["name", "band"])).withColumnRenamed("speaker", "node")
+    # Of the announcements that similar sets share, the rarest is among these in both.
+    members = members.withColumn("makers", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    own = Window.partitionBy("node", "band")
+    place, all_own = F.row_number().over(own.orderBy("makers", "key")), F.count(F.lit(1)).over(own)
+    members = members.withColumns({"place": place, "own": all_own}).where(F.col("place") <= F.col("own") - _needed() + 1)
+    members = stored(members.select("key", "node", "size"))
 
     first = members.withColumn("a", F.min("node").over(Window.partitionBy("key"))).where("a < node").select("a", F.col("node").alias("b")).distinct()
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
