@@ -38,6 +38,8 @@ SEGMENTS = 2.5
 _BAND_BITS = 5
 #: Longs of a set's parity sketch.
 SKETCH_LONGS = 32
+#: Longs that the sketch is folded to where many pairs are looked at.
+FOLDED_LONGS = 8
 
 
 def shingle_sets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -181,11 +183,28 @@ def _contents(docs: DataFrame) -> DataFrame:
         for piece in pieces(batch.column("text")):
             shingle, bounds = shingle_sets(piece)
             size = np.diff(bounds)
-            sketch = lists(parities(shingle, bounds), np.full(len(piece), SKETCH_LONGS), pa.int64())
-            columns = [batch.column("doc_id").slice(piece.first, len(piece)), pa.array(size), sketch, lists(shingle.view(np.int64), size, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "sketch", "shingles"])
-
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, size long, sketch array<long>, shingles array<long>")
+            sketch = parities(shingle, bounds)
+            folded = np.bitwise_xor.reduce(sketch.reshape(len(piece), -1, FOLDED_LONGS), axis=1).ravel()
+            columns = [
+                batch.column("doc_id").slice(piece.first, len(piece)),
+                pa.array(size),
+                lists(folded, np.full(len(piece), FOLDED_LONGS), pa.int64()),
+                lists(sketch, np.full(len(piece), SKETCH_LONGS), pa.int64()),
+                lists(shingle.view(np.int64), size, pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "folded", "sketch", "shingles"])
+
+    schema = "doc_id long, size long, folded array<long>, sketch array<long>, shingles array<long>"
+    return map_batches(docs.select("doc_id", "text"), run, schema)
+
+
+def _possible(flipped: Column, a_size: Column, b_size: Column) -> Column:
+    """Whether sets whose sketches differ in ``flipped`` bits can be similar.
+
+    With n shingles in both sets together, d of them in one only, the
+    similarity is (n - d) / (n + d).
+    """
+    return (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (a_size + b_size)
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -210,9 +229,7 @@ def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
         return pairs
 
     flipped = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    # With n shingles in both sets together, d of them in one only, the similarity is (n - d) / (n + d).
-    possible = (100 + SIMILARITY) * flipped <= (100 - SIMILARITY) * (F.col("a_size") + F.col("b_size"))
-    pairs = with_both(pairs, "size", "sketch").where(possible).select("a", "b")
+    pairs = with_both(pairs, "size", "sketch").where(_possible(flipped, F.col("a_size"), F.col("b_size"))).select("a", "b")
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     similar = 100 * both >= SIMILARITY * (F.size("a_shingles") + F.size("b_shingles") - both)
     return with_both(pairs, "shingles").where(similar).select("a", "b")
@@ -249,10 +266,13 @@ def link_groups(docs: DataFrame) -> DataFrame:
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     same = Window.partitionBy("key")
     apart = stored(grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)}).where("low < high").drop("low", "high"))
-    other = apart.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("b_group"))
+    apart = apart.join(contents.select(F.col("doc_id").alias("node"), "folded"), "node")
+    other = apart.select("key", *(F.col(c).alias(f"b_{c}") for c in ("node", "size", "group", "folded")))
     close = (100 * F.col("size") >= SIMILARITY * F.col("b_size")) & (100 * F.col("b_size") >= SIMILARITY * F.col("size"))
-    across = apart.join(other, "key").where((F.col("node") < F.col("b")) & (F.col("group") != F.col("b_group")) & close)
-    across = across.select(F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti")
+    flipped = sum(F.bit_count(F.col("folded")[i].bitwiseXOR(F.col("b_folded")[i])) for i in range(FOLDED_LONGS))
+    close &= _possible(flipped, F.col("size"), F.col("b_size")) & (F.col("node") < F.col("b_node")) & (F.col("group") != F.col("b_group"))
+    across = apart.join(other, (apart["key"] == other["key"]) & close)
+    across = across.select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     groups = components(links.unionAll(_verify(across, contents)))
 
     joined = named.join(groups, F.col("speaker") == F.col("node"), "left").select("name", F.coalesce("component", "speaker").alias("component_id"))
