@@ -29,7 +29,7 @@ VALID = "valid"
 REASONS = (NOT_JSON, NO_MONITOR_ID, NO_SPEED, BAD_SPEED)
 
 # Digits of a speed written as text: optional minus sign, then ASCII digits.
-_SPEED_TEXT = r"^-?[0-9]+$"
+_SPEED_TEXT = r"^-?[0-9]+\z"
 # Surrounding white space removed from speed text before it is read.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -39,25 +39,37 @@ def parse_fields(value: Column) -> Column:
 
     Strings are unescaped, other values keep their JSON text and JSON ``null``
     becomes a null map value.  The map is null when ``value`` is not one JSON
-    object (malformed or truncated text, arrays, bare scalars).
+    object (malformed or truncated text, arrays, bare scalars, further text
+    after the object).
     """
-    return F.from_json(value, "map<string,string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.when(_is_one_object(parse_document(value), value), F.from_json(value, "map<string,string>", strict))
 
 
 def parse_document(value: Column) -> Column:
-    """The message text parsed once into a VARIANT (null when not JSON)."""
-    return F.try_parse_json(value)
+    """The message text parsed once into a VARIANT (null when not JSON).
+
+    The parser stops after one complete value and ignores what follows, so the
+    text is parsed as the first of two array elements, the other being its
+    length: only then does further text spoil the array or shift its elements.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.length(value), F.lit("]")))
+
+
+def _is_one_object(doc: Column, value: Column) -> Column:
+    """Whether a parsed message is exactly one JSON object."""
+    kind = F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant"))
+    alone = (F.try_variant_get(doc, "$[1]", "bigint") == F.length(value)) & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    return F.coalesce(F.startswith(kind, F.lit("OBJECT")) & alone, F.lit(False))
 
 
-def document_parts(doc: Column) -> Column:
+def document_parts(doc: Column, value: Column) -> Column:
     """The parts of a parsed message that decide its outcome, as one struct:
     ``is_object``, and the ``monitor_id`` and ``speed`` members as variants."""
     return F.struct(
-        F.coalesce(
-            F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False)
-        ).alias("is_object"),
-        F.try_variant_get(doc, "$.monitor_id", "variant").alias("mid"),
-        F.try_variant_get(doc, "$.speed", "variant").alias("spd"),
+        _is_one_object(doc, value).alias("is_object"),
+        F.try_variant_get(doc, "$[0].monitor_id", "variant").alias("mid"),
+        F.try_variant_get(doc, "$[0].speed", "variant").alias("spd"),
     )
 
 

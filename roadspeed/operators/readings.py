@@ -52,7 +52,7 @@ def classify(messages: DataFrame) -> DataFrame:
     cols = ["partition_id", "msg_offset", "arrival_time", "event_time", "value"]
     parsed = messages.select(
         *cols, F.explode(F.array(M.parse_document(F.col("value")))).alias("doc")
-    ).select(*cols, F.inline(F.array(M.document_parts(F.col("doc")))))
+    ).select(*cols, F.inline(F.array(M.document_parts(F.col("doc"), F.col("value")))))
     decoded = M.decode(F.col("is_object"), F.col("mid"), F.col("spd"))
     return parsed.select(
         *cols,

@@ -218,8 +218,9 @@ def backfill_minute_stats(spark: SparkSession, folder: str, out: str | None = No
 
     The feed is decoded once into a staged table partitioned by outcome; the
     minute table is built from its ``valid`` part and invalid messages are
-    written to a quarantine table from the other parts.  Only the days present
-    in the input are replaced, so running it twice gives the same table.
+    written to a quarantine table from the other parts.  Only days with readings
+    are replaced, so running it twice gives the same table; cells that the last
+    readings of a day add to the next are merged into what is stored there.
     """
     out = out or job_folder(spark, "backfill")
     stage_path = os.path.join(out, "staged")
@@ -228,8 +229,9 @@ def backfill_minute_stats(spark: SparkSession, folder: str, out: str | None = No
     )
     stage = spark.read.parquet(stage_path)
     R.quarantine_from_staged(stage).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    cells = W.minute_cells(R.readings_from_staged(stage))
-    minute_store.write_days(cells, os.path.join(out, "minute_stats"))
+    readings_ = R.readings_from_staged(stage)
+    covered = readings_.select(F.to_date("event_time").alias("day")).distinct()
+    minute_store.merge_days(W.minute_cells(readings_), os.path.join(out, "minute_stats"), covered)
     return minute_store.read_days(spark, os.path.join(out, "minute_stats")).select(
         "monitor_id", "minute", "speed_sum", "vehicle_count"
     )

@@ -210,6 +210,7 @@ def train_models(
     trainable target, scores the held-out side, gates on accuracy, saves each
     accepted model under ``<workspace>/models/model<id>_<yyyyMMddHHmmss>``,
     appends it to the registry and writes the metrics of every trained target.
+    A second run for the same ``as_of`` replaces the metrics of the first.
     With ``store`` (a day-partitioned minute table such as a backfill or a
     compacted ingest writes) the look-back cells are read from it.
     Returns (metrics, models, as_of, workspace, summary), the last being the
@@ -240,8 +241,9 @@ def train_models(
         .withColumn("accepted", TR.gate(F.col("accuracy"), threshold))
     )
     metrics_path = os.path.join(workspace, "metrics")
-    metrics.write.mode("append").parquet(metrics_path)
-    metrics = spark.read.parquet(metrics_path).where(F.col("trained_at") == F.lit(as_of))
+    run_path = os.path.join(metrics_path, f"run={as_of:%Y%m%d%H%M%S}")
+    metrics.write.mode("overwrite").parquet(run_path)
+    metrics = spark.read.parquet(run_path)
 
     root = os.path.join(workspace, "models")
     accepted = metrics.where("accepted").withColumn(
@@ -249,9 +251,8 @@ def train_models(
     )
     # One small row per accepted target: the list of folders to write.
     targets = [(r["target_id"], r["path"]) for r in accepted.select("target_id", "path").collect()]
-    MS.save_models(
-        models.join(accepted.select("target_id", "trained_at", "accuracy"), "target_id"), targets
-    )
+    published = models.join(accepted.select("target_id", "trained_at", "accuracy"), "target_id")
+    MS.save_models(published.checkpoint(), targets)
     MS.append_registry(
         spark,
         accepted.select(F.lit(None).cast("bigint").alias("run_id"), "target_id", "trained_at",

@@ -22,6 +22,8 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object that repeats a member name is still one complete object.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checkpoint_root(spark)
     return spark
 

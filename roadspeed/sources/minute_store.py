@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +58,31 @@ def write_days(cells: DataFrame, path: str) -> None:
     )
 
 
+def merge_days(cells: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Write minute cells into the table at ``path`` without losing stored ones.
+
+    Days in ``replaced`` (one column, ``day``) are replaced as a whole.  On all
+    other days stored cells stay, and where both have a cell of one monitor and
+    minute, the one with the latest window end wins, the new one on a tie.  The
+    merged days are stored apart before any are overwritten.
+    """
+    cells = with_day(cells)
+    try:
+        stored = read_days(cells.sparkSession, path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return write_days(cells, path)
+    kept = stored.join(cells.select("day").distinct(), "day", "left_semi")
+    if replaced is not None:
+        kept = kept.join(replaced.select("day").distinct(), "day", "left_anti")
+    both = cells.withColumn("new", F.lit(True)).unionByName(kept.withColumn("new", F.lit(False)))
+    values = ["window_end", "new", *(c for c in cells.columns if c not in ("monitor_id", "minute", "day", "window_end"))]
+    latest = both.groupBy("monitor_id", "minute").agg(F.max(F.struct(*values)).alias("c"))
+    merged = latest.select(*(F.col(c) if c in ("monitor_id", "minute") else F.col(f"c.{c}") for c in cells.columns if c != "day"))
+    write_days(merged.checkpoint(), path)
+
+
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """Read a day-partitioned minute table (the ``day`` column included)."""
     return spark.read.parquet(path)
