@@ -1,9 +1,9 @@
 """One 11-class next-minute speed-class model per target monitor.
 
-Fitting is a grouped map: Spark shuffles each target's training examples to one
-task and a small NumPy routine fits a multinomial logistic model there.  A
-target's examples are bounded by its look-back (at most 60 per hour), so no
-group grows with the feed, and all targets train in parallel in one job.
+Each target gets its own multinomial ``LogisticRegression`` fit, without
+intercept or penalty.  The fits are independent Spark jobs, submitted by a
+bounded pool of threads; a target's examples are bounded by its look-back (at
+most 60 per hour), so neither a fit nor a model grows with the feed.
 
 A model is a row ``(target_id, num_features, coefficients)`` with the weights
 of the 11 classes stored class-major in one array.  Scoring joins examples to
@@ -14,130 +14,68 @@ back from storage predicts exactly what the fresh one did.
 
 from __future__ import annotations
 
-import sys
+import os
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.functions.speed import NUM_CLASSES
 from roadspeed.operators.split import usable
+from roadspeed.session import job_folder
 
 MAX_ITER = 100
 TOLERANCE = 1e-6
 THRESHOLD = 0.4
+FIT_THREADS = 8
 
 MODEL_SCHEMA = "target_id string, num_features int, coefficients array<double>, iterations int"
 
-# The fitting code travels to the Python workers with the task, so executors
-# need NumPy and pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def fit_softmax(
-    x: np.ndarray,
-    y: np.ndarray,
-    num_classes: int = NUM_CLASSES,
-    max_iter: int = MAX_ITER,
-    tol: float = TOLERANCE,
-    memory: int = 10,
-) -> tuple[np.ndarray, int]:
-    """Maximum-likelihood softmax weights without intercept or penalty.
-
-    Minimises the mean cross-entropy with limited-memory BFGS and a
-    backtracking line search on features scaled to unit deviation, stopping
-    when the loss improves by less than ``tol`` relative or after
-    ``max_iter`` iterations.  Returns the (num_classes, d) weights on the
-    original feature scale and the number of iterations run.
-    """
-    n, d = x.shape
-    spread = x.std(axis=0, ddof=1) if n > 1 else np.abs(x[0])
-    scale = np.where(spread > 0, 1.0 / np.where(spread > 0, spread, 1.0), 1.0)
-    xs = x * scale
-    onehot = np.zeros((n, num_classes))
-    onehot[np.arange(n), y] = 1.0
-
-    def loss_grad(w: np.ndarray) -> tuple[float, np.ndarray]:
-        z = xs @ w.reshape(num_classes, d).T
-        z -= z.max(axis=1, keepdims=True)
-        ez = np.exp(z)
-        total = ez.sum(axis=1, keepdims=True)
-        loss = float(np.mean(np.log(total[:, 0]) - (z * onehot).sum(axis=1)))
-        grad = ((ez / total - onehot).T @ xs) / n
-        return loss, grad.ravel()
-
-    w = np.zeros(num_classes * d)
-    f, g = loss_grad(w)
-    steps: list[tuple[np.ndarray, np.ndarray]] = []
-    iterations = 0
-    for iterations in range(1, max_iter + 1):
-        q = g.copy()
-        history = []
-        for s, t in reversed(steps):
-            rho = 1.0 / float(t @ s)
-            a = rho * float(s @ q)
-            q -= a * t
-            history.append((rho, a, s, t))
-        if steps:
-            s, t = steps[-1]
-            q *= float(s @ t) / float(t @ t)
-        else:
-            q /= max(1.0, float(np.linalg.norm(g)))
-        for rho, a, s, t in reversed(history):
-            b = rho * float(t @ q)
-            q += s * (a - b)
-        direction = -q
-        slope = float(g @ direction)
-        if slope >= 0:
-            direction, slope = -g, -float(g @ g)
-        step = 1.0
-        while True:
-            w_new = w + step * direction
-            f_new, g_new = loss_grad(w_new)
-            if f_new <= f + 1e-4 * step * slope or step < 1e-12:
-                break
-            step *= 0.5
-        s, t = w_new - w, g_new - g
-        if float(s @ t) > 1e-12:
-            steps.append((s, t))
-            del steps[:-memory]
-        improvement = abs(f - f_new) / max(abs(f), abs(f_new), 1e-12)
-        w, f, g = w_new, f_new, g_new
-        if improvement < tol or float(np.abs(g).max()) < 1e-10:
-            break
-    return w.reshape(num_classes, d) * scale, iterations
-
-
-def fit_models(train: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
+
+def fit_models(
+    train: DataFrame, num_classes: int = NUM_CLASSES, threads: int = FIT_THREADS
+) -> DataFrame:
     """Fit one model per target from its training examples (labels 0-10).
 
     ``train`` has target_id, label_minute, label, features.  Returns the model
-    table.  Each group is ordered by label minute before fitting, so a retried
-    task fits exactly the same model whatever order the shuffle delivered.
+    table.  The examples are stored once, sorted by target, so each fit reads
+    only its own row groups, always in label-minute order.
     """
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("label_minute", kind="stable")
-        x = np.stack(pdf["features"].to_numpy()).astype(float)
-        y = pdf["label"].to_numpy().astype(int)
-        weights, iterations = fit_softmax(x, y, num_classes)
-        return pd.DataFrame(
-            {
-                "target_id": [pdf["target_id"].iloc[0]],
-                "num_features": [x.shape[1]],
-                "coefficients": [weights.ravel().tolist()],
-                "iterations": [iterations],
-            }
-        )
-
-    return (
+    spark = train.sparkSession
+    path = os.path.join(job_folder(spark, "training_examples"), "examples")
+    (
         usable(train)
         .select("target_id", "label_minute", "label", "features")
-        .groupBy("target_id")
-        .applyInPandas(fit_group, MODEL_SCHEMA)
+        .repartitionByRange("target_id")
+        .sortWithinPartitions("target_id", "label_minute")
+        .write.parquet(path)
+    )
+    examples = spark.read.parquet(path)
+    # The label's metadata fixes the classes, however few of them occur.
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": num_classes}}
+    rows = examples.select(
+        "target_id",
+        "label_minute",
+        F.col("label").cast("double").alias("label", metadata=classes),
+        array_to_vector("features").alias("features"),
     )
+    solver = LogisticRegression(
+        family="multinomial", fitIntercept=False, regParam=0.0, maxIter=MAX_ITER, tol=TOLERANCE
+    )
+
+    def fit(target: str) -> tuple[str, int, list[float], int]:
+        own = rows.where(F.col("target_id") == target).coalesce(1)
+        model = solver.fit(own.sortWithinPartitions("label_minute"))
+        weights = model.coefficientMatrix.toArray()
+        return target, model.numFeatures, weights.ravel().tolist(), model.summary.totalIterations
+
+    # Targets are configuration: one short id and one small matrix each.
+    targets = [r["target_id"] for r in examples.select("target_id").distinct().collect()]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        models = list(pool.map(fit, sorted(targets)))
+    return spark.createDataFrame(models, MODEL_SCHEMA)
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:

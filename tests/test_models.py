@@ -37,15 +37,19 @@ def cyclic_cells(minutes=61, speeds=(5, 45, 85)):
             for i in range(minutes) for m in ("0003", "0004", "0005", "0006", "0007")]
 
 
-def test_softmax_fit_separates_separable_classes():
+def test_fit_separates_separable_classes(spark):
     # Without an intercept, classes must differ in direction, not only in scale.
     rng = np.random.default_rng(3)
     x = np.vstack([rng.normal(0, 1, size=(20, 4)) + 10 * np.eye(4)[c] for c in range(3)])
     y = np.repeat([0, 4, 8], 20)
-    w, iterations = TR.fit_softmax(x, y)
-    assert w.shape == (11, 4)
-    assert 1 <= iterations <= TR.MAX_ITER
-    assert (np.argmax(x @ w.T, axis=1) == y).all()
+    rows = [(t, START + dt.timedelta(minutes=i), int(c), v.tolist())
+            for t in ("0005", "it's") for i, (c, v) in enumerate(zip(y, x))]
+    train = spark.createDataFrame(
+        rows, "target_id string, label_minute timestamp, label int, features array<double>")
+    models = TR.fit_models(train).cache()
+    assert {r["target_id"]: len(r["coefficients"]) for r in models.collect()} == {"0005": 44, "it's": 44}
+    assert all(1 <= r["iterations"] <= TR.MAX_ITER for r in models.collect())
+    assert TR.predict(train, models).where("prediction != label").count() == 0
 
 
 def test_learnable_pattern_is_learned_saved_and_reloaded(spark, scratch):
