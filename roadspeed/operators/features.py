@@ -20,7 +20,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadspeed.operators.joins import broadcast_if_small
 
 HOURS = 1
 LAGS = 3
@@ -117,8 +116,8 @@ def build_examples(
     cells = summary.where(F.col("minute").between(F.lit(lo), F.lit(hi))).select(
         "monitor_id", "minute", "avg_speed", "speed_class"
     )
-    neighbours = broadcast_if_small(usable_links(links))
-    targets = broadcast_if_small(usable_links(links).select("target_id", "n").distinct())
+    neighbours = usable_links(links)
+    targets = neighbours.select("target_id", "n").distinct()
 
     labels = cells.where(F.col("minute").between(F.lit(first_label), F.lit(last_label))).join(
         targets, F.col("monitor_id") == F.col("target_id")
@@ -185,7 +184,7 @@ def feature_vector(
     cells = summary.where(
         (F.col("minute") >= F.lit(lo)) & (F.col("minute") < F.lit(label_minute))
     ).select("monitor_id", "minute", "avg_speed")
-    neighbours = broadcast_if_small(usable_links(links))
+    neighbours = usable_links(links)
     slots = cells.join(neighbours, F.col("monitor_id") == F.col("neighbour_id")).select(
         "target_id",
         "n",
@@ -218,7 +217,7 @@ def align_lags(
     avg_speed (null where the neighbour has no cell in that exact minute).
     Ordering avg_speed by slot and replacing null by -1.0 gives the features.
     """
-    neighbours = broadcast_if_small(usable_links(links))
+    neighbours = usable_links(links)
     k = F.explode(F.sequence(F.lit(0), F.lit(lags - 1))).alias("k")
     grid = (
         examples.select("target_id", "label_minute")
@@ -257,7 +256,7 @@ def lag_correlation(summary: DataFrame, links: DataFrame, lags: int = LAGS) -> D
     so the work is a few shuffles over the minute table, never a per-target
     loop or a cross join.
     """
-    neighbours = broadcast_if_small(usable_links(links))
+    neighbours = usable_links(links)
     k = F.explode(F.sequence(F.lit(1), F.lit(lags))).alias("k")
     fanned = summary.join(neighbours, F.col("monitor_id") == F.col("neighbour_id")).select(
         "target_id", "pos", "neighbour_id", k, "minute", F.col("avg_speed").alias("x")

@@ -270,10 +270,8 @@ def train_congestion_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_next_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Next-minute speed class of every accepted target from its fresh model."""
-    _, models, as_of, workspace, summary = train_models(spark, folder)
-    registry = MS.read_registry(spark, os.path.join(workspace, "registry"))
-    accepted = RU.latest_per_target(registry.withColumn("run_id", F.lit(0).cast("bigint")))
-    published = models.join(accepted.select("target_id"), "target_id", "left_semi")
+    metrics, models, as_of, _, summary = train_models(spark, folder)
+    published = models.join(metrics.where("accepted"), "target_id", "left_semi")
     label_minute = as_of + dt.timedelta(minutes=1)
     vectors = X.feature_vector(summary, links(spark, folder), label_minute)
     return TR.predict(vectors, published).select(

@@ -32,16 +32,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored intermediates, job outputs and models.
 
     The context's checkpoint folder when set; else the folder the session
-    names in ``spark.checkpoint.dir``; else a folder below Spark's warehouse
-    directory, which a cluster keeps on shared storage.  The chosen folder is
-    handed to the context so ``DataFrame.checkpoint()`` writes there too.
+    names in ``spark.checkpoint.dir``.  A cluster must name one, since executors
+    cannot share a machine's own folders; a local session without one uses a
+    folder below Spark's warehouse directory.  The chosen folder is handed to
+    the context so ``DataFrame.checkpoint()`` writes there too.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or (
-            spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadspeed_checkpoints"
-        )
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_roadspeed_checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")

@@ -7,8 +7,9 @@ backfill gives the same table and leaves other days alone.
 Streams upsert: each micro-batch writes the cells it touched under its own
 ``batch_id=N`` folder (overwritten on replay, so a replayed batch changes
 nothing), and readers resolve every (monitor, minute) to the cell with the
-latest window end, a tie going to the later batch.  :func:`compact` folds the
-batch folders into one resolved table.
+latest window end, a tie going to the later batch.  :func:`fold_batches` joins
+old batch folders into one while the stream goes on, and :func:`compact` writes
+the resolved cells as a day-partitioned table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,11 @@ from pyspark.sql import types as T
 
 from roadspeed.operators.windows import with_speed
 
+# Files that a micro-batch writes per day.
+BATCH_FILES = 4
+# Folded folders are numbered from here, so they rank before every later batch.
+FIRST_FOLDED = -(1 << 40)
+
 BATCHED_SCHEMA = T.StructType(
     [
         T.StructField("monitor_id", T.StringType()),
@@ -70,7 +76,7 @@ def merge_days(cells: DataFrame, path: str, replaced: DataFrame | None = None) -
     try:
         stored = read_days(cells.sparkSession, path)
     except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return write_days(cells, path)
     kept = stored.join(cells.select("day").distinct(), "day", "left_semi")
@@ -88,6 +94,17 @@ def read_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The totals of all stored minute cells; none if no table was written yet."""
+    schema = "monitor_id string, minute timestamp, speed_sum bigint, vehicle_count bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan(spark: SparkSession, path: str, days=None, monitors=None) -> DataFrame:
     """Minute cells of chosen monitors on chosen UTC days.
 
@@ -114,22 +131,12 @@ def scan_range(spark: SparkSession, path: str, lo, hi) -> DataFrame:
     return with_speed(cells.select("monitor_id", "minute", "speed_sum", "vehicle_count"))
 
 
-def scan_summary(cells: DataFrame, days=None, monitors=None) -> DataFrame:
-    """Filter a minute table (stored or computed) by UTC day and monitor."""
-    df = cells
-    if days is not None:
-        df = df.where(F.to_date("minute").isin([_as_date(d) for d in days]))
-    if monitors is not None:
-        df = df.where(F.col("monitor_id").isin(list(monitors)))
-    return with_speed(df.select("monitor_id", "minute", "speed_sum", "vehicle_count"))
-
-
-def upsert_batch(cells: DataFrame, path: str, batch_id: int) -> None:
+def upsert_batch(cells: DataFrame, path: str, batch_id: int, files: int = BATCH_FILES) -> None:
     """Write one batch's touched cells under its batch id, idempotently.
 
     ``cells`` holds monitor_id, minute, window_end, speed_sum, vehicle_count
     for windows updated in this batch; only the latest window per (monitor,
-    minute) of the batch is kept.
+    minute) of the batch is kept.  Each day gets at most ``files`` files.
     """
     latest = (
         cells.groupBy("monitor_id", F.date_trunc("minute", "window_end").alias("minute"))
@@ -145,18 +152,42 @@ def upsert_batch(cells: DataFrame, path: str, batch_id: int) -> None:
     )
     (
         with_day(latest)
+        .repartition(files, "monitor_id")
         .write.mode("overwrite")
         .partitionBy("day")
-        .parquet(os.path.join(path, f"batch_id={batch_id}"))
+        .parquet(batch_folder(path, batch_id))
     )
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """Where the cells of one batch are stored."""
+    return os.path.join(path, f"batch_id={batch_id}")
+
+
+def fold_batches(
+    spark: SparkSession, path: str, batch_ids: list[int], files: int = BATCH_FILES
+) -> int:
+    """Write the resolved cells of some batches as one folder; returns its number.
+
+    The folder holds the same winners as the batches, so reading both gives the
+    same table; the caller removes the batches once no reader needs them.
+    """
+    folded = FIRST_FOLDED + max(b if b >= 0 else b - FIRST_FOLDED for b in batch_ids)
+    folders = [batch_folder(path, b) for b in batch_ids]
+    cells = _latest_cells(spark.read.schema(BATCHED_SCHEMA).option("basePath", path).parquet(*folders))
+    upsert_batch(cells, path, folded, files)
+    return folded
+
+
 def resolve(spark: SparkSession, path: str) -> DataFrame:
     """The upserted table read back: one row per (monitor, minute).
 
     The cell with the latest window end wins; on a tie, the later batch.
     """
-    batches = spark.read.schema(BATCHED_SCHEMA).parquet(path)
+    return _latest_cells(spark.read.schema(BATCHED_SCHEMA).parquet(path))
+
+
+def _latest_cells(batches: DataFrame) -> DataFrame:
     return (
         batches.groupBy("monitor_id", "minute")
         .agg(F.max(F.struct("window_end", "batch_id", "speed_sum", "vehicle_count")).alias("c"))

@@ -24,21 +24,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
+    """Spread a scan over all cores when its files make up less than one split.
 
-    A feed stored as a few large row groups is read by a few tasks, and the
-    per-message decoding after the scan would run on those alone.  Only then is
-    the scan redistributed round-robin; a large feed splits into many more
-    tasks than cores and is left exactly as it is, with no extra shuffle.
+    Such a feed is often a single row group, which one task would read and
+    decode alone.  A larger feed is left exactly as it is, with no extra
+    shuffle, however many cores the cluster has.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    spark = df.sparkSession
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size < spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        return df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 
 def speed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw message feed, spread over all cores when it has few splits."""
+    """The raw message feed, spread over all cores when it is small."""
     return spread(read_table(spark, folder, "speed_messages"))
 
 

@@ -39,11 +39,11 @@ def test_readings_shuffle_narrow_rows_only(spark, small):
     assert exchanges and all("value" not in line for line in exchanges)
 
 
-def test_inputs_with_enough_splits_are_not_spread(spark):
-    many = spark.range(0, 1000, 1, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(many) is many
-    few = spark.range(0, 1000, 1, numPartitions=1)
-    assert tables.spread(few).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_only_inputs_of_less_than_one_split_are_spread(spark):
+    large = spark.range(0, 10**9, 1, numPartitions=2)
+    assert tables.spread(large) is large
+    small = spark.range(0, 1000, 1, numPartitions=2)
+    assert tables.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
 def test_offset_gaps_never_order_a_whole_partition(spark, small):
@@ -58,8 +58,11 @@ def test_configuration_joins_are_broadcast(spark, small):
     summary = training.lookback_summary(spark, small, as_of)
     from roadspeed.operators import features as X
 
-    text = plan_text(X.build_examples(summary, training.links(spark, small), as_of))
-    assert "BroadcastHashJoin" in text
+    examples = X.build_examples(summary, training.links(spark, small), as_of)
+    examples.collect()  # adaptive execution settles the joins by measured sizes
+    text = plan_text(examples)
+    text = text[:text.index("Initial Plan")]
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 

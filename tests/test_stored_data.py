@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from roadspeed.functions import messages as M
 from roadspeed.operators import readings as R
-from roadspeed.plans import feed, stream
-from roadspeed.sources import minute_store
+from roadspeed.operators import windows as W
+from roadspeed.plans import feed, history, stream, training
 from roadspeed.session import prepare_session
+from roadspeed.sources import minute_store, models
+from roadspeed.streaming import ingest
 
 MESSAGES = "partition_id int, msg_offset bigint, arrival_time timestamp, event_time timestamp, value string"
 
@@ -74,6 +76,63 @@ def test_feed_stored_as_a_folder_is_streamed_with_its_late_rejects(spark, scratc
     bad = message(9, time - dt.timedelta(hours=3), "{")
     spark.createDataFrame([bad, bad], MESSAGES).coalesce(1).write.mode("append").parquet(path)
     stream.ingest(spark, scratch, work=work)
-    from roadspeed.streaming import ingest as I
+    assert ingest.read_quarantine(spark, os.path.join(work, "staged")).count() == 1
 
-    assert I.read_quarantine(spark, os.path.join(work, "staged")).count() == 1
+
+def test_refreshing_equals_a_full_rebuild(spark, small, scratch):
+    since = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
+    messages = feed.messages(spark, small)
+    earlier = W.minute_cells(R.to_readings(messages.where(F.col("arrival_time") < F.lit(since))))
+    table = os.path.join(scratch, "minute_stats")
+    minute_store.write_days(earlier, table)
+    key = ["monitor_id", "minute", "speed_sum", "vehicle_count"]
+    before = {tuple(r) for r in earlier.select(*key).collect()}
+    after = {tuple(r) for r in feed.minute_table(spark, small).select(*key).collect()}
+
+    changes = history.update_minute_table(spark, small, since, scratch).collect()
+    assert {(r["monitor_id"], r["minute"], r["new_sum"], r["new_count"]) for r in changes} == after - before
+    replaced = {(r["monitor_id"], r["minute"], r["old_sum"], r["old_count"]) for r in changes if r["change"] == "replaced"}
+    assert replaced == before - after
+    for _ in range(2):
+        assert {tuple(r) for r in minute_store.read_days(spark, table).select(*key).collect()} == after
+        assert history.update_minute_table(spark, small, since, scratch).count() == 0
+
+
+def test_a_scan_reads_only_the_chosen_days(spark, small, scratch):
+    minute_store.write_days(feed.minute_table(spark, small), scratch)
+    found = history.scan_minute_stats(spark, small, ["2024-05-14"], ["0005", "none"], store=scratch)
+    assert {(r["monitor_id"], str(r["minute"].date())) for r in found.collect()} == {("0005", "2024-05-14")}
+    plan = found._jdf.queryExecution().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+
+
+def test_old_batches_are_folded_while_the_stream_goes_on(spark, scratch):
+    prepare_session(spark)
+    time = dt.datetime(2024, 5, 14, 8, 0)
+    source, table = os.path.join(scratch, "feed"), os.path.join(scratch, "cells")
+    rows = [message(i, time + dt.timedelta(seconds=15 * i)) for i in range(6)]
+    for row in rows:
+        spark.createDataFrame([row], MESSAGES).coalesce(1).write.mode("append").parquet(source)
+    arriving = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(source)
+    staged, checkpoint = os.path.join(scratch, "staged"), os.path.join(scratch, "checkpoint")
+    spark.createDataFrame([], ingest.STAGED_SCHEMA).write.partitionBy("outcome").parquet(staged)
+    queries = ingest.start_ingest(arriving, table, checkpoint, staged, {"processingTime": "0 seconds"}, fold_every=2)
+    for query in queries:
+        query.processAllAvailable()
+    for query in queries:
+        query.stop()
+    key = ["monitor_id", "minute", "speed_sum", "vehicle_count"]
+    want = W.minute_cells(R.to_readings(spark.createDataFrame(rows, MESSAGES))).select(*key)
+    assert sorted(minute_store.resolve(spark, table).select(*key).collect()) == sorted(want.collect())
+    numbers = [int(name.split("=")[1]) for name in os.listdir(table) if "=" in name]
+    assert minute_store.fold_batches(spark, table, numbers) < 0
+    assert sorted(minute_store.resolve(spark, table).select(*key).collect()) == sorted(want.collect())
+
+
+def test_a_second_training_run_replaces_the_first(spark, medium, scratch):
+    runs = [training.train_models(spark, medium, scratch)[0].collect() for _ in range(2)]
+    assert len(runs[0]) == len(runs[1]) > 0
+    accepted = [r["target_id"] for r in runs[1] if r["accepted"]]
+    registry = models.read_registry(spark, os.path.join(scratch, "registry")).collect()
+    assert sorted(r["target_id"] for r in registry) == sorted(accepted)
+    assert spark.read.parquet(os.path.join(scratch, "metrics")).count() == len(runs[1])
