@@ -1,13 +1,16 @@
 """Toxic documents by compression distance.
 
 Two zstandard dictionaries are made from a bounded sample of labelled texts:
-one holds what toxic texts say and ordinary ones don't, the other as much of
-what is ordinary; both end with the same common words.  A text window that
-compresses better with the toxic dictionary speaks the way toxic texts do.
+one holds the words that tell toxic texts, the other as many ordinary ones,
+first those that begin alike; both end with the same common words.  A text
+window that compresses better with the toxic dictionary speaks the way toxic
+texts do.
 
 A window is one word, written three times or more: short enough that a single insult
 in a long text counts in full, and repeated so that the saving shows in the
-length.  Equal words are measured once, so the cost follows the distinct words.
+length.  The dictionaries hold their words as such windows, edges included, so a
+whole telling word is one match, and one that only shares syllables with it isn't.
+Equal words are measured once, so the cost follows the distinct words.
 The widest lead of the toxic dictionary in a document is turned into a
 probability with thresholds calibrated on sample documents kept for that.
 """
@@ -25,14 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.llm.samples import id_remainder, labelled_texts, labels
-from roadspeed.llm.texts import SPACED, Piece, documents, lower, pieces, words
+from roadspeed.llm.texts import Piece, documents, lower, pieces, sequences, words
 
 #: Labelled documents learned from, per class; every third calibrates.
 SAMPLE_ROWS = 2500
-#: Bytes of a dictionary's own part and of the part both share.
-OWN_BYTES, SHARED_BYTES = 1024, 6144
-#: A run of four bytes tells toxic texts if this share of them has it, and this many times the share of ordinary ones.
-TELLING_SHARE, TELLING_LEAD = 0.01, 40
+#: Bytes of the part that both dictionaries share; their own parts are as long as the telling words need.
+SHARED_BYTES = 6144
+#: A word tells toxic texts if so many of them and this share have it, and this many times the share of ordinary ones.
+TELLING_TEXTS, TELLING_SHARE, TELLING_LEAD = 3, 0.015, 20
 #: Widest lead that is told apart, in bytes.
 WIDEST = 12
 #: Bytes of a window at least; zstandard stores shorter ones as they are.
@@ -40,8 +43,12 @@ SHORTEST_WINDOW = 40
 #: Words whose lead a task remembers.
 REMEMBERED = 400_000
 
-_GRAM = 4
-_SETTINGS = {"window_log": 14, "hash_log": 14, "chain_log": 14, "search_log": 3, "min_match": 4, "strategy": zstandard.STRATEGY_LAZY2}
+#: Bytes of the shortest words looked at, and of the beginning by which ordinary words resemble telling ones.
+_SHORTEST, _BEGINNING = 4, 4
+#: Matches shorter than six bytes are mere syllables.
+_SETTINGS = {"search_log": 7, "min_match": 6, "strategy": zstandard.STRATEGY_LAZY2}
+#: Places for the word sequences seen, to tell copies by.
+_SEEN_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -53,11 +60,18 @@ class Model:
     chance: tuple[float, ...]
 
 
+def window(word: bytes) -> bytes:
+    """The word as it is measured and kept in dictionaries."""
+    return (b" " + word) * max(3, SHORTEST_WINDOW // (len(word) + 1)) + b" "
+
+
 class Distance:
     """How many bytes shorter a window gets with the toxic dictionary than with the ordinary one."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        settings = zstandard.ZstdCompressionParameters(**_SETTINGS, write_content_size=False, write_checksum=False, write_dict_id=False)
+        log = max(15, len(toxic).bit_length())
+        logs = {"window_log": log + 1, "hash_log": log, "chain_log": log}
+        settings = zstandard.ZstdCompressionParameters(**_SETTINGS, **logs, write_content_size=False, write_checksum=False, write_dict_id=False)
         made = []
         for content in (toxic, ordinary):
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -67,13 +81,13 @@ class Distance:
         self._known: dict[int, int] = {}
 
     def lead(self, word: bytes) -> int:
-        window = (b" " + word) * max(3, SHORTEST_WINDOW // (len(word) + 1)) + b" "
-        return len(self._ordinary(window)) - len(self._toxic(window))
+        measured = window(word)
+        return len(self._ordinary(measured)) - len(self._toxic(measured))
 
     def widest(self, piece: Piece) -> np.ndarray:
         """The widest lead among the words of each document; 0 without any."""
         found, data = words(piece), lower(piece.data).tobytes()
-        long = np.flatnonzero(found.end - found.start >= _GRAM)
+        long = np.flatnonzero(found.end - found.start >= _SHORTEST)
         distinct, first, number = np.unique(found.hash[long], return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED:
             self._known.clear()
@@ -89,57 +103,39 @@ class Distance:
         return np.minimum(widest, WIDEST)
 
 
-def _grams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of four bytes as a number, and whether it lies within one word."""
-    data = lower(piece.data)
-    inside = SPACED[data]
-    wide, n = data.astype(np.uint32), max(0, len(data) - _GRAM + 1)
-    gram, whole = np.zeros(n, dtype=np.uint32), np.ones(n, dtype=bool)
-    for i in range(_GRAM):
-        gram |= wide[i : i + n] << np.uint32(8 * i)
-        whole &= inside[i : i + n]
-    document = np.repeat(np.arange(len(piece)), np.diff(piece.offsets))
-    return gram, whole & (document[:n] == document[_GRAM - 1 :][:n])
-
-
-def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of four bytes and in how many texts each occurs."""
-    found = [np.zeros(0, np.uint32)]
+def _without_copies(texts: pa.Array) -> pa.Array:
+    """The texts that don't mostly repeat earlier ones; the rare words of a text copied often would seem common."""
+    seen, new = np.zeros(1 << _SEEN_BITS, dtype=bool), []
     for piece in pieces(texts):
-        gram, whole = _grams(piece)
-        document = np.repeat(np.arange(len(piece)), np.diff(piece.offsets))[: len(gram)]
-        found.append((np.unique(document[whole] << 32 | gram[whole].astype(np.int64)) & 0xFFFFFFFF).astype(np.uint32))
-    return np.unique(np.concatenate(found), return_counts=True)
+        found = words(piece)
+        for start, end in zip(found.offsets[:-1].tolist(), found.offsets[1:].tolist(), strict=True):
+            place = np.unique(sequences(found.hash[start:end], max(1, min(3, end - start))) >> np.uint64(64 - _SEEN_BITS))
+            new.append(2 * np.count_nonzero(seen[place]) <= len(place))
+            seen[place] = True
+    return texts.filter(pa.array(new, pa.bool_()))
 
 
-def _common_words(texts: pa.Array) -> list[bytes]:
-    """The words of the texts by the number of texts they occur in, most common first."""
+def _text_counts(texts: pa.Array) -> Counter[bytes]:
+    """In how many texts each word occurs."""
     count: Counter[bytes] = Counter()
     for piece in pieces(texts):
         data = lower(piece.data).tobytes()
         for start, end in zip(piece.offsets[:-1].tolist(), piece.offsets[1:].tolist(), strict=True):
             count.update(set(data[start:end].split()))
+    return count
+
+
+def _by_count(count: Counter[bytes]) -> list[bytes]:
+    """The words, most common first."""
     return [word for word, _ in sorted(count.items(), key=lambda x: (-x[1], x[0]))]
 
 
-def _telling_parts(toxic: pa.Array, ordinary: pa.Array) -> list[bytes]:
-    """The parts of words that toxic texts have and ordinary ones lack, most common first."""
-    gram, n = _document_counts(toxic)
-    other, m = _document_counts(ordinary)
-    at = np.minimum(np.searchsorted(other, gram), max(0, len(other) - 1))
-    elsewhere = np.where(other[at] == gram, m[at], 0) if len(other) else np.zeros(len(gram))
-    lead = n / len(toxic) >= TELLING_LEAD * (elsewhere + 0.2) / max(1, len(ordinary))
-    telling = gram[lead & (n >= max(2, TELLING_SHARE * len(toxic)))]
-    parts: Counter[bytes] = Counter()
-    for piece in pieces(toxic):
-        gram, whole = _grams(piece)
-        at = np.flatnonzero(whole & np.isin(gram, telling))
-        word = np.searchsorted(words(piece).start, at, side="right")
-        first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
-        last = np.append(first[1:], len(at))[: len(first)] - 1
-        data = lower(piece.data).tobytes()
-        parts.update(data[a : b + _GRAM] for a, b in zip(at[first].tolist(), at[last].tolist(), strict=True))
-    return [part for part, _ in sorted(parts.items(), key=lambda x: (-x[1], x[0]))]
+def _telling_words(toxic: pa.Array, ordinary: Counter[bytes], ordinary_texts: int) -> list[bytes]:
+    """The words that toxic texts have and ordinary ones lack, most common first."""
+    least = max(TELLING_TEXTS, TELLING_SHARE * len(toxic))
+    lead = TELLING_LEAD * len(toxic) / max(1, ordinary_texts)
+    count = _text_counts(toxic)
+    return _by_count(Counter({w: n for w, n in count.items() if len(w) >= _SHORTEST and n >= least and n >= lead * (ordinary[w] + 0.2)}))
 
 
 def _content(parts: list[bytes], size: int) -> bytes:
@@ -153,18 +149,30 @@ def _content(parts: list[bytes], size: int) -> bytes:
     return b" ".join(chosen[::-1])
 
 
+def _own_parts(telling: list[bytes], others: list[bytes]) -> tuple[bytes, bytes]:
+    """The windows of all telling words, and as many bytes of other words' windows, first of those that begin alike."""
+    toxic = b"".join(window(word) for word in reversed(telling))
+    beginnings = {word[:_BEGINNING] for word in telling}
+    usual, room = [], len(toxic)
+    for word in sorted(others, key=lambda word: word[:_BEGINNING] not in beginnings):
+        room -= len(window(word))
+        if room < 0:
+            break
+        usual.append(window(word))
+    return toxic, b"".join(reversed(usual)).rjust(len(toxic))
+
+
 def fit(texts: pa.Array, classes: np.ndarray) -> Model:
     """Make the dictionaries from two thirds of the texts, and calibrate on the others."""
     kept = np.arange(len(texts)) % 3 == 0
-    part = lambda keep: texts.filter(pa.array(keep))
-    toxic, ordinary = part(~kept & (classes == 1)), part(~kept & (classes == 0))
-    common = _common_words(ordinary)
+    toxic, ordinary = (_without_copies(texts.filter(pa.array(~kept & (classes == c)))) for c in (1, 0))
+    count = _text_counts(ordinary)
+    common = _by_count(count)
     shared = _content(common, SHARED_BYTES)
-    own = _content(_telling_parts(toxic, ordinary), OWN_BYTES) if len(toxic) else b""
-    usual = b" ".join(common[shared.count(b" ") + 1 :])[: len(own)].ljust(len(own))
+    own, usual = _own_parts(_telling_words(toxic, count, len(ordinary)), common[shared.count(b" ") + 1 :])
     dictionaries = own + b" " + shared, usual + b" " + shared
     distance = Distance(*dictionaries)
-    widest = np.concatenate([np.zeros(0, np.int64), *(distance.widest(piece) for piece in pieces(part(kept)))])
+    widest = np.concatenate([np.zeros(0, np.int64), *(distance.widest(piece) for piece in pieces(texts.filter(pa.array(kept))))])
     counts = [np.bincount(widest[classes[kept] == c], minlength=WIDEST + 1).astype(float) for c in (0, 1)]
     shares = [np.cumsum(n[::-1])[::-1] / max(1.0, n.sum()) for n in counts]
     # Where the lead reaches t bytes: toxic texts that do, against ordinary ones that do; a wider lead never counts for less.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from roadspeed.llm import decontamination, language_model, mixing, near_copies, neighbours, quality, repeats, sharding, toxicity
+from roadspeed.llm.texts import pieces
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -123,6 +126,26 @@ def test_classifiers_tell_held_out_texts_apart(spark, texts):
     assert toxicity.score(docs, toxicity.learn(docs, nothing), ["doc_id"]).count() == len(rows)
 
 
+def test_telling_words_of_ordinary_syllables_are_found():
+    # Made up for the test: no word here means anything, and the telling ones use the same syllables as all others.
+    draw = random.Random(3)
+    syllables = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "nrs"][::3]
+
+    def word() -> str:
+        return "".join(draw.choices(syllables, k=3))
+
+    telling = [word() for _ in range(12)]
+    classes = np.array([int(i % 4 == 0) for i in range(1600)])
+    texts = [" ".join([*(word() for _ in range(30)), *draw.choices(telling, k=2 * c), *(word() for _ in range(30))]) for c in classes.tolist()]
+    learned = np.arange(1600) < 1200
+    model = toxicity.fit(pa.array(texts[:1200]), classes[learned])
+    distance = toxicity.Distance(model.toxic, model.ordinary)
+    widest = np.concatenate([distance.widest(piece) for piece in pieces(pa.array(texts[1200:]))])
+    found = np.array(model.chance)[widest] >= 0.3
+    assert found[classes[~learned] == 1].mean() >= 0.8
+    assert found[classes[~learned] == 0].mean() <= 0.1
+
+
 def test_token_counts_and_base_scores(docs, texts, empty):
     training = docs.where("doc_id % 3 <> 0")
     tokens = {i: [*SPACED.findall(folded(t)), None] for i, t in texts.items()}
