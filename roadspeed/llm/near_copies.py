@@ -284,9 +284,17 @@ def link_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each linked group, the one with the smallest id; columns unchanged."""
-    chosen = link_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one row of each linked group, one with the smallest id; columns unchanged.
+
+    Rows are told apart by a number of their own, so null and repeated ids are
+    fine: a null id comes after all others, and of rows with the same id and
+    text one stays.  Rows without words are in no group and all stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = link_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

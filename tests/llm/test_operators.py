@@ -41,6 +41,15 @@ def test_near_copies_are_linked_like_in_a_full_comparison(docs, texts, empty):
     assert near_copies.link_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    shared = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, "only here"), (None, shared), (7, shared), (5, f"{shared} more"), (5, f"{shared} more"), (9, "twice the same"), (9, "twice the same")]
+    rows += [(None, "no id either time"), (None, "no id either time"), (3, "one id"), (3, "but other words"), (None, None), (4, "")]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(None, "only here"), (5, f"{shared} more"), (9, "twice the same"), (None, "no id either time"), (3, "one id"), (3, "but other words"), (None, None), (4, "")]
+    assert Counter(map(tuple, kept)) == Counter(expected)
+
+
 def test_repeated_passages_go_everywhere(docs, texts, empty, monkeypatch):
     data = {i: (t or "").encode() for i, t in texts.items()}
     count = Counter(b[k : k + 400] for b in data.values() for k in range(len(b) - 399))
