@@ -12,6 +12,9 @@ from roadspeed.llm import decontamination, mixing, near_copies, quality, shardin
 from roadspeed.llm.samples import labels
 from roadspeed.llm.texts import documents, stored
 
+#: Bytes of text wanted in a shard: small enough to fetch while training, large enough to read in one go.
+SHARD_BYTES = 64 << 20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -34,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Number each document's shard."""
-    return sharding.shard(docs)
+    """Number each document's shard; there are as many as ``SHARD_BYTES`` each asks for."""
+    return sharding.shard(docs, target_bytes=SHARD_BYTES)
 
 
 STAGES = [

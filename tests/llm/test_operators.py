@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadspeed.llm import decontamination, language_model, mixing, near_copies, neighbours, quality, repeats, sharding, toxicity
 from roadspeed.llm.texts import pieces
 
@@ -101,6 +102,12 @@ def test_shards_are_even_and_keep_copies_together(docs, empty):
     assert sharding.shard(empty).count() == 0
 
 
+def test_shards_grow_in_number_with_the_corpus(spark, docs, texts, monkeypatch):
+    size = sum(len((text or "").encode()) + 1 for text in texts.values())
+    monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", size // 12 + 1)
+    assert corpus_pipeline.cut_shards(spark, docs, "").agg(F.max("shard")).first()[0] == 11
+
+
 def test_neighbours_match_a_full_search(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(size=16).tolist()) for i in range(400)]
