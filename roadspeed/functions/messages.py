@@ -30,6 +30,10 @@ REASONS = (NOT_JSON, NO_MONITOR_ID, NO_SPEED, BAD_SPEED)
 
 # Digits of a speed written as text: optional minus sign, then ASCII digits.
 _SPEED_TEXT = r"^-?[0-9]+\z"
+# The next bare number of a JSON text, after anything but numbers, strings being skipped whole.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Set before numbers that are handled as strings: a code point that Unicode keeps free of characters.
+_MARK = "\ufdd0"
 # Surrounding white space removed from speed text before it is read.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -37,13 +41,19 @@ _EDGE_SPACE = r"^\s+|\s+$"
 def parse_fields(value: Column) -> Column:
     """Map of every top-level member of the JSON object in ``value``.
 
-    Strings are unescaped, other values keep their JSON text and JSON ``null``
-    becomes a null map value.  The map is null when ``value`` is not one JSON
-    object (malformed or truncated text, arrays, bare scalars, further text
-    after the object).
+    Strings are unescaped, numbers and other values keep their text as sent and
+    JSON ``null`` becomes a null map value.  The map is null when ``value`` is
+    not one JSON object (malformed or truncated text, arrays, bare scalars,
+    further text after the object).
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.when(_is_one_object(parse_document(value), value), F.from_json(value, "map<string,string>", strict))
+    # from_json rewrites numbers (1.50 as 1.5), so they are handed over as marked strings.
+    marked = F.regexp_replace(value, _NUMBER, f'$1"{_MARK}$2"')
+    plain = F.transform_values(
+        F.from_json(marked, "map<string,string>", strict),
+        lambda _, v: F.regexp_replace(F.regexp_replace(v, f"^{_MARK}", ""), f'"{_MARK}([^"]*)"', "$1"),
+    )
+    return F.when(_is_one_object(parse_document(value), value), plain)
 
 
 def parse_document(value: Column) -> Column:

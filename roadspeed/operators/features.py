@@ -76,15 +76,22 @@ def validate_links(links: DataFrame, lags: int = LAGS) -> DataFrame:
 
 
 def usable_links(links: DataFrame) -> DataFrame:
-    """Neighbour rows of targets whose list is ok, with the list length ``n``.
+    """Neighbour rows of targets whose list defines a feature layout, with its length ``n``.
 
-    Only a list with one monitor per position and positions 0 to n-1 defines
-    a feature layout; other targets get no examples.
+    A list needs one monitor per position and each monitor once; other targets
+    get no examples.  Positions are renumbered 0 to n-1 in their order, so gaps
+    in them don't matter.
     """
-    checked = _checked_lists(links).where(F.col("status") == OK)
+    checked = _checked_lists(links).where(F.col("status").isin(OK, POSITION_GAP))
+    places = F.array_sort(F.transform("entries", lambda e: e["pos"]))
     return checked.select(
-        "target_id", F.col("n_positions").alias("n"), F.explode("entries").alias("e")
-    ).select("target_id", F.col("e.neighbour_id").alias("neighbour_id"), F.col("e.pos").alias("pos"), "n")
+        "target_id", F.col("n_positions").alias("n"), F.explode("entries").alias("e"), places.alias("places")
+    ).select(
+        "target_id",
+        F.col("e.neighbour_id").alias("neighbour_id"),
+        (F.array_position("places", F.col("e.pos")) - 1).cast("int").alias("pos"),
+        "n",
+    )
 
 
 def label_window(as_of, hours: int = HOURS, lags: int = LAGS) -> tuple:

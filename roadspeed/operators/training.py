@@ -1,9 +1,11 @@
 """One 11-class next-minute speed-class model per target monitor.
 
-Each target gets its own multinomial ``LogisticRegression`` fit, without
-intercept or penalty.  The fits are independent Spark jobs, submitted by a
-bounded pool of threads; a target's examples are bounded by its look-back (at
-most 60 per hour), so neither a fit nor a model grows with the feed.
+A target's model is a multinomial logistic regression without intercept or
+penalty.  Targets are fitted together: each gets its own copy of the features,
+zero in the rows of all others, so one ``LogisticRegression`` finds the weights
+of a whole group and the number of Spark jobs hardly depends on how many targets
+there are.  Without a penalty the likelihood splits by target, so the joint
+optimum is every target's own.
 
 A model is a row ``(target_id, num_features, coefficients)`` with the weights
 of the 11 classes stored class-major in one array.  Scoring joins examples to
@@ -17,7 +19,9 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +33,22 @@ from roadspeed.session import job_folder
 MAX_ITER = 100
 TOLERANCE = 1e-6
 THRESHOLD = 0.4
-FIT_THREADS = 8
+# Targets of one fit; their weights travel to the tasks in every iteration.
+FIT_TOGETHER = 200
+# Groups of targets that are fitted at a time.
+FIT_THREADS = 4
 
 MODEL_SCHEMA = "target_id string, num_features int, coefficients array<double>, iterations int"
 
 
 def fit_models(
-    train: DataFrame, num_classes: int = NUM_CLASSES, threads: int = FIT_THREADS
+    train: DataFrame, num_classes: int = NUM_CLASSES, together: int = FIT_TOGETHER
 ) -> DataFrame:
     """Fit one model per target from its training examples (labels 0-10).
 
     ``train`` has target_id, label_minute, label, features.  Returns the model
-    table.  The examples are stored once, sorted by target, so each fit reads
-    only its own row groups, always in label-minute order.
+    table.  The examples are stored once, sorted by target, so the fit of each
+    group of ``together`` targets reads only its own row groups.
     """
     spark = train.sparkSession
     path = os.path.join(job_folder(spark, "training_examples"), "examples")
@@ -53,29 +60,41 @@ def fit_models(
         .write.parquet(path)
     )
     examples = spark.read.parquet(path)
-    # The label's metadata fixes the classes, however few of them occur.
+    # Targets are configuration: one short id and one small matrix each.
+    lengths = examples.groupBy("target_id").agg(F.max(F.size("features"))).orderBy("target_id").collect()
+    groups = [lengths[i : i + together] for i in range(0, len(lengths), together)]
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        models = [m for found in pool.map(lambda group: _fit_group(examples, group, num_classes), groups) for m in found]
+    return spark.createDataFrame(models, MODEL_SCHEMA)
+
+
+def _fit_group(examples: DataFrame, lengths: list, num_classes: int) -> list[tuple]:
+    """The model rows of some consecutive targets, given with their numbers of features."""
+    targets = [target for target, _ in lengths]
+    width = max(n for _, n in lengths)
+    numbers = examples.sparkSession.createDataFrame([(t, float(i)) for i, t in enumerate(targets)], "target_id string, number double")
+    # The label's metadata fixes the classes, however few of them occur, and that of the speeds their number.
     classes = {"ml_attr": {"type": "nominal", "name": "label", "num_vals": num_classes}}
-    rows = examples.select(
-        "target_id",
-        "label_minute",
-        F.col("label").cast("double").alias("label", metadata=classes),
-        array_to_vector("features").alias("features"),
+    slots = {"ml_attr": {"attrs": {"numeric": [{"idx": i} for i in range(width)]}, "num_attrs": width}}
+    padded = F.concat("features", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("features")))
+    rows = (
+        examples.where(F.col("target_id").between(targets[0], targets[-1]))
+        .join(F.broadcast(numbers), "target_id")
+        .coalesce(1)
+        .sortWithinPartitions("target_id", "label_minute")
+        .select(F.col("label").cast("double").alias("label", metadata=classes), "number", array_to_vector(padded).alias("speeds", metadata=slots))
     )
+    own = OneHotEncoder(inputCol="number", outputCol="target", dropLast=False)
+    copies = Interaction(inputCols=["target", "speeds"], outputCol="features")
     solver = LogisticRegression(
         family="multinomial", fitIntercept=False, regParam=0.0, maxIter=MAX_ITER, tol=TOLERANCE
     )
-
-    def fit(target: str) -> tuple[str, int, list[float], int]:
-        own = rows.where(F.col("target_id") == target).coalesce(1)
-        model = solver.fit(own.sortWithinPartitions("label_minute"))
-        weights = model.coefficientMatrix.toArray()
-        return target, model.numFeatures, weights.ravel().tolist(), model.summary.totalIterations
-
-    # Targets are configuration: one short id and one small matrix each.
-    targets = [r["target_id"] for r in examples.select("target_id").distinct().collect()]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        models = list(pool.map(fit, sorted(targets)))
-    return spark.createDataFrame(models, MODEL_SCHEMA)
+    model = Pipeline(stages=[own, copies, solver]).fit(rows).stages[-1]
+    weights, iterations = model.coefficientMatrix.toArray(), model.summary.totalIterations
+    return [
+        (target, n, weights[:, i * width : i * width + n].ravel().tolist(), iterations)
+        for i, (target, n) in enumerate(lengths)
+    ]
 
 
 def coefficient_rows(models: DataFrame) -> DataFrame:

@@ -63,6 +63,16 @@ def minute_summary_between(spark: SparkSession, folder: str, lo, hi) -> DataFram
     )
 
 
+def minute_summary_on(spark: SparkSession, folder: str, days: list[dt.date]) -> DataFrame:
+    """Minute cells with averages on some UTC days; only messages around them are decoded."""
+    near, whole = F.lit(False), dt.timedelta(days=1)
+    for day in days:
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        near = near | R.reading_time_between(F.lit(start - dt.timedelta(minutes=1)), F.lit(start + whole + dt.timedelta(minutes=1)))
+    cells = W.minute_cells(R.to_readings(messages(spark, folder).where(near)))
+    return W.minute_summary(cells.where(F.to_date("minute").isin(days)))
+
+
 def _epoch_bound(spark: SparkSession, folder: str, newest: bool) -> dt.datetime | None:
     """Newest (or oldest) reading time of a valid message.
 

@@ -7,15 +7,16 @@ backfill gives the same table and leaves other days alone.
 Streams upsert: each micro-batch writes the cells it touched under its own
 ``batch_id=N`` folder (overwritten on replay, so a replayed batch changes
 nothing), and readers resolve every (monitor, minute) to the cell with the
-latest window end, a tie going to the later batch.  :func:`fold_batches` joins
-old batch folders into one while the stream goes on, and :func:`compact` writes
-the resolved cells as a day-partitioned table.
+latest window end, a tie going to the later batch.  :func:`upserts` also folds
+the batch folders as they pile up (see :mod:`roadspeed.sources.batch_folders`),
+and :func:`compact` writes the resolved cells as a day-partitioned table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadspeed.operators.windows import with_speed
+from roadspeed.sources.batch_folders import FOLD_EVERY, batch_folder, folding, missing, read_live
 
 # Files that a micro-batch writes per day.
 BATCH_FILES = 4
-# Folded folders are numbered from here, so they rank before every later batch.
-FIRST_FOLDED = -(1 << 40)
 
 BATCHED_SCHEMA = T.StructType(
     [
@@ -75,8 +75,8 @@ def merge_days(cells: DataFrame, path: str, replaced: DataFrame | None = None) -
     cells = with_day(cells)
     try:
         stored = read_days(cells.sparkSession, path)
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+    except AnalysisException as error:
+        if not missing(error):
             raise
         return write_days(cells, path)
     kept = stored.join(cells.select("day").distinct(), "day", "left_semi")
@@ -94,15 +94,15 @@ def read_days(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The totals of all stored minute cells; none if no table was written yet."""
-    schema = "monitor_id string, minute timestamp, speed_sum bigint, vehicle_count bigint"
+def read_cells(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """The totals of the cells stored for ``days``; none if no table was written yet."""
+    schema = "monitor_id string, minute timestamp, speed_sum bigint, vehicle_count bigint, day date"
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        return spark.read.schema(schema).parquet(path).where(F.col("day").isin(days)).drop("day")
+    except AnalysisException as error:
+        if not missing(error):
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).drop("day")
 
 
 def scan(spark: SparkSession, path: str, days=None, monitors=None) -> DataFrame:
@@ -113,7 +113,7 @@ def scan(spark: SparkSession, path: str, days=None, monitors=None) -> DataFrame:
     """
     df = read_days(spark, path)
     if days is not None:
-        df = df.where(F.col("day").isin([_as_date(d) for d in days]))
+        df = df.where(F.col("day").isin([as_date(d) for d in days]))
     if monitors is not None:
         df = df.where(F.col("monitor_id").isin(list(monitors)))
     return df
@@ -125,7 +125,7 @@ def scan_range(spark: SparkSession, path: str, lo, hi) -> DataFrame:
     The days the range touches prune the day partitions; the minute bounds
     then reach the Parquet scan.  Works on a backfilled or compacted table.
     """
-    first, last = _as_date(lo), _as_date(hi)
+    first, last = as_date(lo), as_date(hi)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     cells = scan(spark, path, days=days).where(F.col("minute").between(F.lit(lo), F.lit(hi)))
     return with_speed(cells.select("monitor_id", "minute", "speed_sum", "vehicle_count"))
@@ -159,24 +159,18 @@ def upsert_batch(cells: DataFrame, path: str, batch_id: int, files: int = BATCH_
     )
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """Where the cells of one batch are stored."""
-    return os.path.join(path, f"batch_id={batch_id}")
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The cells that one batch touched."""
+    return spark.read.schema(BATCHED_SCHEMA).option("basePath", path).parquet(batch_folder(path, batch_id))
 
 
-def fold_batches(
-    spark: SparkSession, path: str, batch_ids: list[int], files: int = BATCH_FILES
-) -> int:
-    """Write the resolved cells of some batches as one folder; returns its number.
+def upserts(path: str, every: int = FOLD_EVERY) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts window totals and folds old batches."""
 
-    The folder holds the same winners as the batches, so reading both gives the
-    same table; the caller removes the batches once no reader needs them.
-    """
-    folded = FIRST_FOLDED + max(b if b >= 0 else b - FIRST_FOLDED for b in batch_ids)
-    folders = [batch_folder(path, b) for b in batch_ids]
-    cells = _latest_cells(spark.read.schema(BATCHED_SCHEMA).option("basePath", path).parquet(*folders))
-    upsert_batch(cells, path, folded, files)
-    return folded
+    def fold(live: DataFrame, folded: int) -> None:
+        upsert_batch(_latest_cells(live), path, folded)
+
+    return folding(path, lambda batch, n: upsert_batch(batch, path, n), fold, BATCHED_SCHEMA, every)
 
 
 def resolve(spark: SparkSession, path: str) -> DataFrame:
@@ -184,7 +178,7 @@ def resolve(spark: SparkSession, path: str) -> DataFrame:
 
     The cell with the latest window end wins; on a tie, the later batch.
     """
-    return _latest_cells(spark.read.schema(BATCHED_SCHEMA).parquet(path))
+    return _latest_cells(read_live(spark, path, BATCHED_SCHEMA))
 
 
 def _latest_cells(batches: DataFrame) -> DataFrame:
@@ -207,7 +201,8 @@ def compact(spark: SparkSession, path: str, out: str) -> DataFrame:
     return read_days(spark, out)
 
 
-def _as_date(d) -> dt.date:
+def as_date(d) -> dt.date:
+    """A day given as a date, an ISO text or a moment (naive ones are UTC)."""
     if isinstance(d, dt.datetime):
         if d.tzinfo is not None:
             d = d.astimezone(dt.timezone.utc)

@@ -27,6 +27,8 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
+MODEL_SCHEMA = "target_id string, num_features int, coefficients array<double>, trained_at timestamp, accuracy double"
+
 SAVE_THREADS = 8
 
 
@@ -53,6 +55,17 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def published_models(spark: SparkSession, registry: str) -> DataFrame:
+    """The model table of every target's newest registered model, read from the saved folders.
+
+    Without registered models it is empty.
+    """
+    newest = read_registry(spark, registry).groupBy("target_id").agg(F.max_by("path", "trained_at").alias("path"))
+    # One short path per target of the neighbour lists.
+    paths = [r["path"] for r in newest.select("path").collect()]
+    return spark.read.schema(MODEL_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], MODEL_SCHEMA)
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """All registry entries (empty when nothing was registered yet)."""
     try:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from roadspeed.functions import messages as M
 from roadspeed.functions.speed import avg_speed, speed_band, speed_class
 from roadspeed.operators import legacy as L
 from roadspeed.operators import readings as R
@@ -184,3 +185,19 @@ def test_key_value_export_imports_back(spark):
         ("20240102_a_b", "2359", "6000000000_3")}
     back = L.import_cells(kv)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
+
+
+def test_members_keep_their_text_as_sent(spark):
+    """Messages made up for the test: numbers as written, also inside nested values; look-alikes in strings stay."""
+    texts = {
+        '{"a":1.50,"b":"1.50","c":1e2,"d":-0.0}': {"a": "1.50", "b": "1.50", "c": "1e2", "d": "-0.0"},
+        '{"e":{"x":1.50,"y":"2.50","z":[1,2.0]},"f":true,"g":null}': {
+            "e": '{"x":1.50,"y":"2.50","z":[1,2.0]}', "f": "true", "g": None},
+        '{"h":"say \\"3\\": 4.0, 5","i":"\\\\","j":7}': {"h": 'say "3": 4.0, 5', "i": "\\", "j": "7"},
+        '{"a":01}': None,
+        '{"a":1.}': None,
+        '{"a":1': None,
+        "[1]": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert {r["value"]: r["f"] for r in rows.select("value", M.parse_fields(F.col("value")).alias("f")).collect()} == texts

@@ -13,10 +13,11 @@ from roadspeed.operators import readings as R
 from roadspeed.operators import windows as W
 from roadspeed.plans import feed, history, stream, training
 from roadspeed.session import prepare_session
-from roadspeed.sources import minute_store, models
+from roadspeed.sources import batch_folders, minute_store, models
 from roadspeed.streaming import ingest
 
 MESSAGES = "partition_id int, msg_offset bigint, arrival_time timestamp, event_time timestamp, value string"
+CELLS = "monitor_id string, minute timestamp, window_end timestamp, speed_sum bigint, vehicle_count bigint"
 
 
 def message(offset, time, value='{"monitor_id":"0005","speed":"047"}'):
@@ -98,6 +99,24 @@ def test_refreshing_equals_a_full_rebuild(spark, small, scratch):
         assert history.update_minute_table(spark, small, since, scratch).count() == 0
 
 
+def test_every_update_keeps_its_rejected_messages(spark, scratch):
+    times = [dt.datetime(2024, 5, 14, 8, 0), dt.datetime(2024, 5, 14, 9, 0)]
+    rows = [message(0, times[0]), message(1, times[0], "bad1"), message(2, times[1], "bad2")]
+    spark.createDataFrame(rows, MESSAGES).write.parquet(os.path.join(scratch, "speed_messages.parquet"))
+    out = os.path.join(scratch, "out")
+    for since in (times[0], times[1], times[1]):
+        history.update_minute_table(spark, scratch, since.replace(tzinfo=dt.timezone.utc), out)
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    assert {r["value"] for r in rejected.collect()} == {"bad1", "bad2"}
+
+
+def test_a_scan_without_a_table_gives_the_same_days(spark, small, scratch):
+    minute_store.write_days(feed.minute_table(spark, small), scratch)
+    for days in (None, ["2024-05-14"], ["2024-05-14", "2024-05-15", "1999-01-01"], []):
+        direct, stored = (sorted(history.scan_minute_stats(spark, small, days, store=s).collect()) for s in (None, scratch))
+        assert direct == stored and bool(direct) == (days != [])
+
+
 def test_a_scan_reads_only_the_chosen_days(spark, small, scratch):
     minute_store.write_days(feed.minute_table(spark, small), scratch)
     found = history.scan_minute_stats(spark, small, ["2024-05-14"], ["0005", "none"], store=scratch)
@@ -124,9 +143,17 @@ def test_old_batches_are_folded_while_the_stream_goes_on(spark, scratch):
     key = ["monitor_id", "minute", "speed_sum", "vehicle_count"]
     want = W.minute_cells(R.to_readings(spark.createDataFrame(rows, MESSAGES))).select(*key)
     assert sorted(minute_store.resolve(spark, table).select(*key).collect()) == sorted(want.collect())
-    numbers = [int(name.split("=")[1]) for name in os.listdir(table) if "=" in name]
-    assert minute_store.fold_batches(spark, table, numbers) < 0
-    assert sorted(minute_store.resolve(spark, table).select(*key).collect()) == sorted(want.collect())
+    live = batch_folders.live_batches(spark, table)
+    assert live[0] < 0 and len(live) <= 3
+
+    # A restarted stream folds what earlier runs left and never removes their folders.
+    left = set(os.listdir(table))
+    again = minute_store.upserts(table, every=1)
+    cells = spark.createDataFrame([("9", time, time + dt.timedelta(seconds=20), 50, 1)], CELLS)
+    again(cells, live[-1] + 1)
+    assert len(batch_folders.live_batches(spark, table)) == 1 and left <= set(os.listdir(table))
+    found = minute_store.resolve(spark, table).select(*key).collect()
+    assert sorted(found) == sorted([*want.collect(), ("9", time, 50, 1)])
 
 
 def test_a_second_training_run_replaces_the_first(spark, medium, scratch):

@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given
+from hypothesis import strategies as st
 
 from compare import assert_same, duck
-from roadspeed.plans import feed_sql
+from roadspeed.operators.features import usable_links
+from roadspeed.plans import feed, feed_sql, training
 from roadspeed.schemas import SPEED_MESSAGES
 from roadspeed.sources import messages as S, minute_store
-from roadspeed.streaming import ingest as I
+from roadspeed.sources.models import published_models
+from roadspeed.streaming import forecasts, ingest as I, outcomes
 
 ONCE = {"availableNow": True}
 UTC = dt.timezone.utc
@@ -65,15 +70,70 @@ def test_ingest_across_restarts_equals_the_batch_table(spark, small, scratch):
 
 
 def test_outcome_counts_count_copies_once_across_restarts(spark, small, scratch):
+    """Even a partition that is read after all others, hours late, counts in full."""
     rows = sorted(feed_rows(small), key=lambda r: r[2])
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     out, checkpoint = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
-    half = len(rows) // 2
-    for i, chunk in enumerate([rows[:half], rows[half:] + rows[:20]]):
+    late, prompt = [r for r in rows if r[0] == 1], [r for r in rows if r[0] != 1]
+    assert late
+    half = len(prompt) // 2
+    for i, chunk in enumerate([prompt[:half], prompt[half:] + prompt[:20], late + rows[::7]]):
+        drop_file(inbox, f"part{i}", chunk)
+        run([outcomes.start_outcome_counts(S.read_messages(spark, inbox, streaming=True), out, checkpoint, ONCE)])
+    assert_same(outcomes.read_outcome_counts(spark, out), duck(small), feed_sql.QUERIES["stream_message_error_counts"])
+
+
+@given(st.lists(st.lists(st.integers(-40, 40)), max_size=6))
+def test_seen_places_are_kept_as_separate_ranges(chunks):
+    first = last = np.zeros(0, np.int64)
+    seen: set[int] = set()
+    for chunk in chunks:
+        places = np.unique(np.array(chunk, dtype=np.int64))
+        first, last, new = outcomes.add_places(first, last, places)
+        assert set(places[new].tolist()) == set(chunk) - seen
+        seen |= set(chunk)
+        assert [p for a, b in zip(first, last) for p in range(a, b + 1)] == sorted(seen)
+        assert len(first) == sum(p - 1 not in seen for p in seen)
+
+
+def test_forecasts_across_restarts_follow_from_the_minute_table(spark, small, scratch):
+    """Every forecast equals the model applied to the three minutes before it, late readings included."""
+    first = feed.first_minute(spark, small)
+    as_of = first + dt.timedelta(minutes=50)
+    workspace = os.path.join(scratch, "trained")
+    training.train_models(spark, small, workspace, as_of, threshold=-1.0)
+    models = published_models(spark, os.path.join(workspace, "registry"))
+    links = training.links(spark, small)
+    rows = sorted(feed_rows(small), key=lambda r: r[2])
+    inbox, path = os.path.join(scratch, "inbox"), os.path.join(scratch, "forecasts")
+    os.makedirs(inbox)
+    cut = len(rows) * 2 // 3
+    for i, chunk in enumerate([rows[:cut], rows[cut:] + rows[:50]]):
         drop_file(inbox, f"part{i}", chunk)
-        run([I.start_outcome_counts(S.read_messages(spark, inbox, streaming=True), out, checkpoint, ONCE)])
-    assert_same(spark.read.parquet(out), duck(small), feed_sql.QUERIES["stream_message_error_counts"])
+        run(forecasts.start_forecasts(S.read_messages(spark, inbox, streaming=True), links, models, path,
+                                      os.path.join(scratch, "ckpt"), as_of, ONCE))
+
+    def minute(t):
+        return int(t.replace(tzinfo=UTC).timestamp()) // 60
+
+    cells = {(r["monitor_id"], minute(r["minute"])): r for r in feed.minute_summary_all(spark, small).collect()}
+    lists = {}
+    for r in usable_links(links).collect():
+        lists.setdefault(r["target_id"], {})[r["pos"]] = r["neighbour_id"]
+    want = {}
+    for model in models.collect():
+        listed = lists[model["target_id"]]
+        weights = np.array(model["coefficients"]).reshape(11, -1)
+        for t in range(minute(as_of) + 1, max(m for _, m in cells) + 2):
+            before = [cells.get((listed[p], t - lag)) for lag in (3, 2, 1) for p in range(len(listed))]
+            if any(before):
+                speeds = np.array([c["avg_speed"] if c else -1.0 for c in before])
+                own = cells.get((model["target_id"], t))
+                want[model["target_id"], t] = (int(np.argmax(weights @ speeds)), own and own["speed_class"])
+    got = {(r["target_id"], minute(r["forecast_minute"])): (r["predicted_class"], r["actual_class"])
+           for r in forecasts.read_forecasts(spark, path).collect()}
+    assert len(want) > 100 and got == want
 
 
 def at(s, m=0):
