@@ -6,7 +6,7 @@ it never depends on partitioning, ordering or the number of executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.speed import TOP_CLASS
@@ -15,20 +15,17 @@ SEED = 11
 TRAIN_SHARE = 60
 
 
-def split_examples(examples: DataFrame, seed: int = SEED, train_share: int = TRAIN_SHARE) -> DataFrame:
-    """Add ``is_train``: MD5 of ``seed|target_id|label unix seconds``, first
-    eight hex digits read as an unsigned number, modulo 100 below the share.
+def hash_bucket(seed: int, name: Column, minute: Column) -> Column:
+    """A number from 0 to 99 for a monitor and minute: MD5 of ``seed|id|unix
+    seconds``, first eight hex digits read as an unsigned number, modulo 100.
     """
-    digest = F.md5(
-        F.concat_ws(
-            "|",
-            F.lit(str(seed)),
-            F.col("target_id"),
-            F.unix_seconds("label_minute").cast("string"),
-        )
-    )
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-    return examples.withColumn("is_train", bucket < train_share)
+    digest = F.md5(F.concat_ws("|", F.lit(str(seed)), name, F.unix_seconds(minute).cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
+
+
+def split_examples(examples: DataFrame, seed: int = SEED, train_share: int = TRAIN_SHARE) -> DataFrame:
+    """Add ``is_train``: the hash of target and label minute is below the share."""
+    return examples.withColumn("is_train", hash_bucket(seed, F.col("target_id"), F.col("label_minute")) < train_share)
 
 
 def usable(examples: DataFrame) -> DataFrame:

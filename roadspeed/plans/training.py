@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.formats import example_line
+from roadspeed.operators import correlation
 from roadspeed.operators import features as X
 from roadspeed.operators import runs as RU
 from roadspeed.operators import split as SP
@@ -96,6 +97,19 @@ def neighbour_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return X.lag_correlation(summary, links(spark, folder))
 
 
+def propose_neighbour_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """A neighbour list for every monitor, found from the data and written for training.
+
+    Lists itself and the four monitors whose speeds one to three minutes earlier
+    correlate best with its own.  The table in ``out`` has the columns of
+    ``monitor_links`` and is read like it.
+    """
+    out = out or job_folder(spark, "neighbour_lists")
+    lists = correlation.neighbour_lists(feed.minute_summary_all(spark, folder).checkpoint()).checkpoint()
+    lists.select("target_id", "neighbour_id", "pos").write.mode("overwrite").parquet(tables.table_path(out, "monitor_links"))
+    return lists
+
+
 def example_sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many feature slots fell back to the missing-value sentinel."""
     return X.sentinel_counts(examples(spark, folder))
