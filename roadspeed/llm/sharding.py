@@ -6,8 +6,10 @@ a shard.  Medians are found by counting: a round sums the weights of 4096
 slices of every node at once and keeps the slice with the median, so the driver
 sees one row per node, whatever the number of documents.
 
-Only DataFrame functions are used, and texts are never shuffled: the finished
-tree is a small table of cuts, applied to each document where it lies.
+Only DataFrame functions are used, and texts are never shuffled: the tree is an
+array of cuts per level, and a document finds its shard by looking up its node's
+cut at each level, where it lies.  So the work per document grows with the
+number of levels only.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,20 +31,22 @@ COORDINATE_BITS, TEXT_BITS, ROW_BITS, ROUND_BITS = 24, 24, 12, 12
 _POSITION_BITS = COORDINATE_BITS + TEXT_BITS + ROW_BITS
 #: A slice this light, as a share of its node, isn't looked into further.
 SLICE_SHARE = 0.002
-#: Equal texts part only where together they outweigh this share of their node.
-COPIES_SHARE = 0.05
 
-_CUT = "array<struct<node:int,axis:int,cut:bigint,right:int>>"
+_CUTS = "array<array<struct<axis:int,cut:bigint,right:int>>>"
+_OPEN = "array<struct<axis:int,prefix:bigint>>"
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Cuts by level; ``low`` and ``high`` are each dimension's range over all documents."""
+    """Cuts by level and node; ``low`` and ``high`` are each dimension's range over all documents.
+
+    A node is named by its first shard, and a node without a cut is a shard.
+    """
 
     dimensions: tuple[str, ...]
     low: tuple[float, ...]
     high: tuple[float, ...]
-    levels: tuple[tuple[dict, ...], ...]
+    levels: tuple[tuple[dict | None, ...], ...] = ()
 
 
 def text_bytes(text: Column) -> Column:
@@ -62,7 +66,7 @@ def with_dimensions(docs: DataFrame) -> DataFrame:
     return docs.withColumns(
         {
             "_weight": size + 1,
-            "_text": F.xxhash64("text"),
+            "_text": F.xxhash64(F.coalesce("text", F.lit(""))),
             "_row": F.xxhash64("doc_id", F.lit("row")),
             "_length": F.log1p(chars.cast("double")),
             "_width": F.when(chars > 0, size / chars).otherwise(1.0),
@@ -73,57 +77,60 @@ def with_dimensions(docs: DataFrame) -> DataFrame:
 DIMENSIONS = ("_length", "_width")
 
 
-def _nodes(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """A small table of nodes, at most one row per shard."""
-    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), schema))))
+def _constant(rows: Sequence, schema: str) -> Column:
+    """A literal of any type; Spark reads it once, when it plans."""
+    return F.from_json(F.lit(json.dumps(rows)), schema)
 
 
-def _position(tree_dimensions: Sequence[str], low: Sequence[float], high: Sequence[float]) -> Column:
-    """Where a row lies along ``axis``: by coordinate, then by text, then by row."""
+def _positions(tree: Tree) -> Column:
+    """Where a row lies along each dimension: by coordinate, then by text, then by row."""
     top = (1 << COORDINATE_BITS) - 1
-    scaled = []
-    for name, least, most in zip(tree_dimensions, low, high, strict=True):
+    low_bits = F.shiftleft(F.pmod("_text", F.lit(1 << TEXT_BITS)), ROW_BITS) + F.pmod("_row", F.lit(1 << ROW_BITS))
+    found = []
+    for name, least, most in zip(tree.dimensions, tree.low, tree.high, strict=True):
         share = (F.coalesce(F.col(name).cast("double"), F.lit(least)) - least) / ((most - least) or 1.0)
-        scaled.append(F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * top).cast("long"))
-    coordinate = F.element_at(F.array(*scaled), F.col("axis") + 1)
-    text = F.pmod(F.col("_text"), F.lit(1 << TEXT_BITS))
-    row = F.pmod(F.col("_row"), F.lit(1 << ROW_BITS))
-    return F.shiftleft(coordinate, TEXT_BITS + ROW_BITS) + F.shiftleft(text, ROW_BITS) + row
-
-
-def _apply(points: DataFrame, cuts: Sequence[dict], position: Column) -> DataFrame:
-    """Send the rows at or beyond their node's cut to the node on its right."""
-    if not cuts:
-        return points
-    found = points.join(_nodes(points.sparkSession, cuts, _CUT).withColumnRenamed("node", "shard"), "shard", "left")
-    return found.withColumn("shard", F.when(position >= F.col("cut"), F.col("right")).otherwise(F.col("shard"))).drop(
-        "axis", "cut", "right"
-    )
+        scaled = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * top).cast("long")
+        found.append(F.shiftleft(scaled, TEXT_BITS + ROW_BITS) + low_bits)
+    return F.array(*found)
+
+
+def assign(points: DataFrame, tree: Tree) -> DataFrame:
+    """Add each row's ``shard``; nothing is joined or shuffled."""
 
+    def step(shard: Column, cuts: Column) -> Column:
+        cut = F.get(cuts, shard)
+        beyond = F.get(F.col("_positions"), cut["axis"]) >= cut["cut"]
+        return F.when(beyond, cut["right"]).otherwise(shard)
 
-def _medians(points: DataFrame, nodes: dict[int, dict], position: Column) -> None:
+    placed = points.withColumn("_positions", _positions(tree))
+    if not tree.levels:
+        return placed.withColumn("shard", F.lit(0))
+    return placed.withColumn("shard", F.aggregate(_constant(tree.levels, _CUTS), F.lit(0), step))
+
+
+def _medians(points: DataFrame, nodes: dict[int, dict], leaves: int) -> None:
     """Give every node its ``cut``: the position below which ``want`` of its weight lies."""
-    spark = points.sparkSession
     open_nodes = {k: n | {"prefix": 0, "before": 0} for k, n in nodes.items()}
     for shift in range(_POSITION_BITS - ROUND_BITS, -1, -ROUND_BITS):
-        table = [{"shard": k, "axis": n["axis"], "prefix": n["prefix"], "need": n["want"] - n["before"]} for k, n in open_nodes.items()]
-        chosen = _nodes(spark, table, "array<struct<shard:int,axis:int,prefix:bigint,need:double>>")
-        inside = points.join(chosen, "shard").withColumn("slice", F.shiftright(position, shift))
+        table = [{"axis": n["axis"], "prefix": n["prefix"]} if (n := open_nodes.get(k)) else None for k in range(leaves)]
+        node = F.get(_constant(table, _OPEN), F.col("shard"))
+        inside = points.select("shard", "_weight", node["prefix"].alias("prefix"), F.shiftright(F.get("_positions", node["axis"]), shift).alias("slice"))
         slices = (
             inside.where(F.shiftright("slice", ROUND_BITS) == F.col("prefix"))
-            .groupBy("shard", "need", "slice")
+            .groupBy("shard", "slice")
             .agg(F.sum("_weight").alias("weight"))
         )
+        needs = _constant([n["want"] - n["before"] if (n := open_nodes.get(k)) else None for k in range(leaves)], "array<double>")
         upto = F.sum("weight").over(Window.partitionBy("shard").orderBy("slice"))
-        median = slices.withColumn("upto", upto).where((F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("weight") < F.col("need")))
-        for row in median.collect():
+        sums = slices.select("*", upto.alias("upto"), F.get(needs, F.col("shard")).alias("need"))
+        for row in sums.where((F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("weight") < F.col("need"))).collect():
             node = open_nodes[row["shard"]]
             below = row["upto"] - row["weight"]
-            nearer = row["slice"] + int(row["upto"] - node["want"] + node["before"] < node["want"] - node["before"] - below)
+            nearer = row["slice"] + int(row["upto"] - row["need"] < row["need"] - below)
             nodes[row["shard"]]["cut"] = nearer << shift
             node |= {"prefix": row["slice"], "before": node["before"] + below}
-            whole_texts = shift <= ROW_BITS
-            if row["weight"] <= node["total"] * (COPIES_SHARE if whole_texts else SLICE_SHARE):
+            # Equal texts part only where they outweigh a whole shard.
+            if row["weight"] <= (node["shard_weight"] if shift <= ROW_BITS else node["total"] * SLICE_SHARE):
                 del open_nodes[row["shard"]]
         if not open_nodes:
             return
@@ -140,33 +147,21 @@ def grow(points: DataFrame, leaves: int, dimensions: Sequence[str] = DIMENSIONS)
     whole = points.agg(*bounds).first()
     low = tuple(float(whole[f"low{i}"] or 0) for i in range(len(dimensions)))
     high = tuple(float(whole[f"high{i}"] or 0) for i in range(len(dimensions)))
-    position = _position(dimensions, low, high)
-    points = points.withColumn("shard", F.lit(0))
-    parts, levels = {0: leaves}, []
+    tree, parts = Tree(tuple(dimensions), low, high), {0: leaves}
     while any(n > 1 for n in parts.values()):
-        nodes = {}
-        for row in points.groupBy("shard").agg(F.sum("_weight").alias("total"), *bounds).collect():
+        placed, nodes = assign(points, tree), {}
+        for row in placed.groupBy("shard").agg(F.sum("_weight").alias("total"), *bounds).collect():
             n = parts[row["shard"]]
             if n > 1:
                 widths = [(float(row[f"high{i}"] or 0) - float(row[f"low{i}"] or 0)) / ((high[i] - low[i]) or 1.0) for i in range(len(dimensions))]
-                nodes[row["shard"]] = {"axis": widths.index(max(widths)), "total": row["total"], "want": row["total"] * (n // 2) / n}
+                nodes[row["shard"]] = {"axis": widths.index(max(widths)), "total": row["total"], "want": row["total"] * (n // 2) / n, "shard_weight": row["total"] / n}
         if not nodes:
             break
-        _medians(points, nodes, position)
-        cuts = tuple({"node": k, "axis": n["axis"], "cut": n["cut"], "right": k + parts[k] // 2} for k, n in nodes.items())
-        levels.append(cuts)
-        points = _apply(points, cuts, position)
+        _medians(placed, nodes, leaves)
+        cuts = tuple({"axis": n["axis"], "cut": n["cut"], "right": k + parts[k] // 2} if (n := nodes.get(k)) else None for k in range(leaves))
+        tree = replace(tree, levels=(*tree.levels, cuts))
         parts = {k: v for node, n in parts.items() for k, v in ([(node, n // 2), (node + n // 2, n - n // 2)] if n > 1 else [(node, n)])}
-    return Tree(tuple(dimensions), low, high, tuple(levels))
-
-
-def assign(points: DataFrame, tree: Tree) -> DataFrame:
-    """Add each row's ``shard``; nothing is shuffled."""
-    position = _position(tree.dimensions, tree.low, tree.high)
-    points = points.withColumn("shard", F.lit(0))
-    for cuts in tree.levels:
-        points = _apply(points, cuts, position)
-    return points
+    return tree
 
 
 def number_slots(rows: DataFrame, blocks: int = 64) -> DataFrame:
@@ -188,8 +183,8 @@ def shard(docs: DataFrame, target_bytes: int | None = None, shards: int = SHARDS
     """``docs`` with the column ``shard``, from 0.
 
     There are ``shards`` of them, or as many as ``target_bytes`` each asks for.
-    Null and empty texts weigh one byte; equal texts stay together unless they
-    outweigh ``COPIES_SHARE`` of a node; repeated rows are placed like their
+    Null and empty texts weigh one byte and count as equal; equal texts stay
+    together unless they outweigh a whole shard; repeated rows are placed like their
     first.  Other columns pass through; a column ``shard`` is replaced, and
     names starting with an underscore are the operator's own.
     """

@@ -102,6 +102,19 @@ def test_shards_are_even_and_keep_copies_together(docs, empty):
     assert sharding.shard(empty).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_one(spark):
+    """A group of two thirds of a shard stays whole; only one of two shards' size is split."""
+    rows = [(i, f"text number {i} " * (1 + i % 9)) for i in range(900)]
+    size = sum(len(t) + 1 for _, t in rows)
+    light, heavy = "light copies " * 20, "copies that weigh far more " * 20
+    rows += [(1000 + i, light) for i in range(size // 8 * 2 // 3 // (len(light) + 1))]
+    rows += [(5000 + i, heavy) for i in range(size // 8 * 2 // (len(heavy) + 1))] + [(None, None), (9000, ""), (9001, "")]
+    found = sharding.shard(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), shards=8)
+    split = found.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").collect()
+    assert [r["text"] for r in split] == [heavy]
+    assert found.where("coalesce(text, '') = ''").select("shard").distinct().count() == 1
+
+
 def test_shards_grow_in_number_with_the_corpus(spark, docs, texts, monkeypatch):
     size = sum(len((text or "").encode()) + 1 for text in texts.values())
     monkeypatch.setattr(corpus_pipeline, "SHARD_BYTES", size // 12 + 1)
