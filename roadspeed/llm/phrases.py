@@ -36,7 +36,7 @@ COUNTERS, FILTER_BITS = 1 << 20, 1 << 28
 #: Fewest ranges of hashes, for parallel work on small corpora.
 LEAST_RANGES = 64
 #: Sequences a task combines before it passes them on.
-COMBINED = 1 << 22
+COMBINED = 1 << 21
 
 _BREAKS = np.zeros(256, dtype=bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -101,7 +101,11 @@ def _summaries(ranges: int):
     shift = np.uint64(64 - ranges.bit_length() + 1)
 
     def combine(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        every = np.concatenate(held)
+        held.clear()
+        every.sort()
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        hashes, counts = every[first], np.diff(np.append(first, len(every)))
         bounds = np.searchsorted(hashes >> shift, np.arange(ranges + 1, dtype=np.uint64))
         keys, counts = hashes.astype(np.uint32), counts.astype(np.uint32)
         cut = [(i, a, b) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
@@ -115,7 +119,6 @@ def _summaries(ranges: int):
                 held += [hashes for _, _, hashes in _sequences(piece, found, salts)]
                 if sum(map(len, held)) > COMBINED:
                     yield combine(held)
-                    held = []
         if held:
             yield combine(held)
 
@@ -139,13 +142,13 @@ def _filters(threshold: int, counters: int, bits: int):
                 waiting.clear()
 
         for batch in batches:
-            for i, keys, counts in zip(*(batch[c].to_pylist() for c in _SUMMARY.names)):
-                if i != number:
+            for i, keys, counts in zip(*(batch[c] for c in _SUMMARY.names)):
+                if (i := i.as_py()) != number:
                     if summary is not None:
                         merge()
                         yield part(number, summary)
                     number, summary = i, Summary(threshold, counters)
-                waiting.append((np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64)))
+                waiting.append((np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.uint32)))
                 if sum(len(k) for k, _ in waiting) > counters:
                     merge()
         if summary is not None:
@@ -164,8 +167,11 @@ def _counts(filter_bits, ranges: int, bits: int):
         held: list[tuple[np.ndarray, np.ndarray]] = []
         phrases: dict[int, tuple[str, str, int]] = {}
         totals: dict[str, int] = {}
+        waiting = 0
 
         def flush() -> pa.RecordBatch:
+            nonlocal waiting
+            waiting = 0
             rows = [(lang, "", 0, n) for lang, n in totals.items()]
             if held:
                 hashes, place = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
@@ -186,6 +192,7 @@ def _counts(filter_bits, ranges: int, bits: int):
                     hashes, at, counts = np.unique(hashes[passed], return_index=True, return_counts=True)
                     first = first[passed][at]
                     held.append((hashes, counts))
+                    waiting += len(hashes)
                     new = [i for i, h in enumerate(hashes.tolist()) if h not in phrases]
                     if new and text is None:
                         text = piece.data.tobytes()
@@ -194,7 +201,7 @@ def _counts(filter_bits, ranges: int, bits: int):
                         a = int(first[i])
                         said = b" ".join(text[found.start[k] : found.end[k]] for k in range(a, a + size)).decode()
                         phrases[int(hashes[i])] = (langs[piece.first + int(owner[a])], _folded(said), size)
-                if len(phrases) > COMBINED >> 4 or len(held) > 4096:
+                if waiting > COMBINED:
                     yield flush()
         if totals:
             yield flush()

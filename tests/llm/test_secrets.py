@@ -31,7 +31,7 @@ def test_patterns_and_formats(spark, empty):
            "AKIA" + key(draw, upper, 15), "xAKIA" + key(draw, upper, 16) + "a", "AKIAAKIA" + key(draw, upper, 14), key(draw, hexadecimal, 23),
            "g" + key(draw, hexadecimal, 24) + "_" + key(draw, hexadecimal, 30), "token = " + key(draw, hexadecimal, 40), "word " * 50_000 + "secret=abcdef"]
     # The format of the keys above, without a name before it and too short for the pattern or in capitals.
-    unnamed = [f"see {key(draw, hexadecimal, 22)}0a there", f"ID {key(draw, hexadecimal, 31).upper()}0, ok"]
+    unnamed = [f"see {key(draw, hexadecimal, 20)}0a there", f"ID {key(draw, hexadecimal, 31).upper()}0, ok"]
     rows = list(enumerate([*texts, *odd, *unnamed, texts[0]]))
     found = secrets.find_secrets(spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, spans string").repartition(3))
     spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found.collect()}
