@@ -34,7 +34,7 @@ UNKNOWN = "und"
 #: Counters of one summary, and bits of the filter that all tasks are sent (32 MB).
 COUNTERS, FILTER_BITS = 1 << 20, 1 << 28
 #: Fewest ranges of hashes, for parallel work on small corpora.
-LEAST_RANGES = 64
+LEAST_RANGES = 256
 #: Sequences a task combines before it passes them on.
 COMBINED = 1 << 21
 
@@ -201,7 +201,7 @@ def _counts(filter_bits, ranges: int, bits: int):
                         a = int(first[i])
                         said = b" ".join(text[found.start[k] : found.end[k]] for k in range(a, a + size)).decode()
                         phrases[int(hashes[i])] = (langs[piece.first + int(owner[a])], _folded(said), size)
-                if waiting > COMBINED:
+                if waiting > COMBINED // 4:
                     yield flush()
         if totals:
             yield flush()
