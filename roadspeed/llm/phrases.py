@@ -169,14 +169,18 @@ def _counts(filter_bits, ranges: int, bits: int):
         totals: dict[str, int] = {}
         waiting = 0
 
-        def flush() -> pa.RecordBatch:
+        def combine() -> None:
+            """Add up what is held, so that memory follows the number of different phrases."""
             nonlocal waiting
+            hashes, place = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+            held[:] = [(hashes, np.bincount(place, weights=np.concatenate([c for _, c in held])).astype(np.int64))]
             waiting = 0
+
+        def flush() -> pa.RecordBatch:
             rows = [(lang, "", 0, n) for lang, n in totals.items()]
             if held:
-                hashes, place = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
-                sums = np.bincount(place, weights=np.concatenate([c for _, c in held])).astype(np.int64)
-                rows += [(*phrases[h], n) for h, n in zip(hashes.tolist(), sums.tolist())]
+                combine()
+                rows += [(*phrases[h], n) for h, n in zip(*(column.tolist() for column in held[0]))]
             held.clear(), phrases.clear(), totals.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _COUNTS.types)], schema=_COUNTS)
 
@@ -201,7 +205,9 @@ def _counts(filter_bits, ranges: int, bits: int):
                         a = int(first[i])
                         said = b" ".join(text[found.start[k] : found.end[k]] for k in range(a, a + size)).decode()
                         phrases[int(hashes[i])] = (langs[piece.first + int(owner[a])], _folded(said), size)
-                if waiting > COMBINED // 4:
+                if waiting > COMBINED:
+                    combine()
+                if len(phrases) > COMBINED // 4:
                     yield flush()
         if totals:
             yield flush()
