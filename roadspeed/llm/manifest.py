@@ -24,7 +24,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 #: The tree above the languages has this number.
 _TOP = -1
-_STEPS = "array<struct<left:string,right:string>>"
+#: Siblings are kept as bytes, half as long as the hex text that is hashed.
+_STEPS = "array<struct<left:binary,right:binary>>"
 
 
 def digest(*parts: Column) -> Column:
@@ -38,9 +39,13 @@ def leaf(fields: tuple[str, ...] = FIELDS) -> Column:
     return digest(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts))
 
 
+def _hex(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
 def fold(start: Column, proof: Column) -> Column:
     """The root that a digest leads to with the siblings of ``proof``."""
-    return F.aggregate(proof, start, lambda own, step: digest(step["left"], own, step["right"]))
+    return F.aggregate(proof, start, lambda own, step: digest(_hex(step["left"]), own, _hex(step["right"])))
 
 
 def _placed(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +75,7 @@ def _runs(nodes: DataFrame) -> DataFrame:
 def _siblings(members: Column, place: Column) -> Column:
     """One step of a proof: the digests left and right of a member."""
     left, right = F.slice(members, 1, place), F.slice(members, place + 2, WIDTH)
-    return F.array(F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right")))
+    return F.array(F.struct(F.unhex(F.array_join(left, "")).alias("left"), F.unhex(F.array_join(right, "")).alias("right")))
 
 
 def _climb(nodes: DataFrame, most: int) -> tuple[list[DataFrame], DataFrame]:
@@ -159,14 +164,16 @@ def verify(manifest: DataFrame, docs: DataFrame, fields: tuple[str, ...] = FIELD
     (of several, the one with the smallest digest), or null if it is gone.
     """
     now = stored(docs.select("doc_id", leaf(fields).alias("now")).distinct())
-    kept = manifest.join(now.toDF("now_id", "now"), F.expr("doc_id <=> now_id AND leaf = now"), "left")
-    other = now.groupBy(F.col("doc_id").alias("other_id")).agg(F.min("now").alias("other"))
-    found = kept.join(other, F.expr("doc_id <=> other_id"), "left")
-    folded = found.withColumn("folded_root", fold(F.coalesce("now", "other"), F.col("proof")))
-    return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))).drop(
-        "now_id", "now", "other_id", "other")
+    other = now.groupBy("doc_id").agg(F.min("now").alias("other"))
+    # Digests are compared first, so that the proofs are shuffled once.
+    rows = manifest.select(F.col("doc_id").alias("row_id"), F.col("leaf").alias("row_leaf")).distinct()
+    same = rows.join(now.toDF("now_id", "now"), F.expr("row_id <=> now_id AND row_leaf = now"), "left")
+    found = same.join(other, F.expr("row_id <=> doc_id"), "left").select("row_id", "row_leaf", F.coalesce("now", "other").alias("now"))
+    held = manifest.join(found, F.expr("doc_id <=> row_id AND leaf = row_leaf"))
+    folded = held.withColumn("folded_root", fold(F.col("now"), F.col("proof"))).drop("row_id", "row_leaf", "now")
+    return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
 
 def proof_digest(proof: Column) -> Column:
     """One digest for a whole proof: of all its siblings in order."""
-    return digest(F.array_join(F.transform(proof, lambda step: F.concat(step["left"], step["right"])), ""))
+    return digest(F.array_join(F.transform(proof, lambda step: _hex(F.concat(step["left"], step["right"]))), ""))

@@ -50,7 +50,7 @@ def test_manifest_equals_trees_built_by_hand(spark, sizes):
     rows += [(None, "", "en", None, None)] * 2 * (len(rows) > 100)
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], DOCUMENTS).repartition(4)
     built = manifest.build(docs)
-    assert Counter((*r[:5], tuple((s["left"], s["right"]) for s in r["proof"])) for r in built.collect()) == plain(rows)
+    assert Counter((*r[:5], tuple((s["left"].hex(), s["right"].hex()) for s in r["proof"])) for r in built.collect()) == plain(rows)
     assert manifest.verify(built, docs).where("NOT verified").count() == 0
 
 
