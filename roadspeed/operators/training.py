@@ -16,6 +16,7 @@ back from storage predicts exactly what the fresh one did.
 
 from __future__ import annotations
 
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,6 +34,8 @@ from roadspeed.session import job_folder
 MAX_ITER = 100
 TOLERANCE = 1e-6
 THRESHOLD = 0.4
+# How unlikely a better score must be by chance alone for a model to replace another.
+SIGNIFICANCE = 0.05
 # Targets of one fit; their weights travel to the tasks in every iteration.
 FIT_TOGETHER = 200
 # Groups of targets that are fitted at a time.
@@ -156,3 +159,42 @@ def gate(accuracy_col, threshold: float = THRESHOLD):
     return F.coalesce(
         (accuracy_col > F.lit(threshold)) & ~F.isnan(accuracy_col), F.lit(False)
     )
+
+
+def heads_at_least(heads, tosses):
+    """Chance of at least ``heads`` heads in ``tosses`` tosses of a fair coin; 1 without tosses.
+
+    Binomial terms follow from each other as logarithms, so long series don't underflow.
+    """
+    start = F.struct((tosses * -math.log(2)).alias("term"), F.lit(0.0).alias("sum"))
+
+    def add(total, k):
+        following = total["term"] + F.ln(F.greatest(tosses - k, F.lit(1)) / (k + 1))
+        counted = F.when(k >= heads, F.exp(total["term"])).otherwise(0.0)
+        return F.struct(following.alias("term"), (total["sum"] + counted).alias("sum"))
+
+    return F.aggregate(F.sequence(F.lit(0).cast("bigint"), tosses), start, add, lambda total: F.least(total["sum"], F.lit(1.0)))
+
+
+def compare_models(
+    examples: DataFrame, registered: DataFrame, candidates: DataFrame, significance: float = SIGNIFICANCE
+) -> DataFrame:
+    """Whether each target's candidate forecasts the examples better than its registered model, beyond chance.
+
+    Examples that both models get right or wrong tell nothing; among the others
+    a candidate no better than the registered model would win each with a chance
+    of one half.  Columns: target_id, n_test, registered_correct,
+    candidate_correct, registered_only, candidate_only, p_value, promoted.
+    """
+    first = predict(examples, registered).withColumnRenamed("prediction", "by_registered")
+    both = predict(first, candidates)
+    old, new = F.col("by_registered") == F.col("label"), F.col("prediction") == F.col("label")
+    counts = both.groupBy("target_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(old).alias("registered_correct"),
+        F.count_if(new).alias("candidate_correct"),
+        F.count_if(old & ~new).alias("registered_only"),
+        F.count_if(new & ~old).alias("candidate_only"),
+    )
+    chance = heads_at_least(F.col("candidate_only"), F.col("registered_only") + F.col("candidate_only"))
+    return counts.withColumn("p_value", chance).withColumn("promoted", F.col("p_value") < significance)

@@ -210,6 +210,16 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return TR.accuracy(TR.predict(_test_side(sp), models))
 
 
+def publish(models: DataFrame, workspace: str) -> None:
+    """Save each model under its versioned folder in ``workspace`` and append it to the registry there."""
+    models = models.checkpoint()
+    path = RU.model_path(os.path.join(workspace, "models"), F.col("target_id"), F.col("trained_at"))
+    entries = models.select(F.lit(None).cast("bigint").alias("run_id"), "target_id", "trained_at", "accuracy", path.alias("path"))
+    # One small row per target: the list of folders to write.
+    MS.save_models(models, [(r["target_id"], r["path"]) for r in entries.select("target_id", "path").collect()])
+    MS.append_registry(models.sparkSession, entries, os.path.join(workspace, "registry"))
+
+
 def train_models(
     spark: SparkSession,
     folder: str,
@@ -259,20 +269,8 @@ def train_models(
     metrics.write.mode("overwrite").parquet(run_path)
     metrics = spark.read.parquet(run_path)
 
-    root = os.path.join(workspace, "models")
-    accepted = metrics.where("accepted").withColumn(
-        "path", RU.model_path(root, F.col("target_id"), F.col("trained_at"))
-    )
-    # One small row per accepted target: the list of folders to write.
-    targets = [(r["target_id"], r["path"]) for r in accepted.select("target_id", "path").collect()]
-    published = models.join(accepted.select("target_id", "trained_at", "accuracy"), "target_id")
-    MS.save_models(published.checkpoint(), targets)
-    MS.append_registry(
-        spark,
-        accepted.select(F.lit(None).cast("bigint").alias("run_id"), "target_id", "trained_at",
-                        "accuracy", "path"),
-        os.path.join(workspace, "registry"),
-    )
+    accepted = metrics.where("accepted").select("target_id", "trained_at", "accuracy")
+    publish(models.join(accepted, "target_id"), workspace)
     return metrics, models, as_of, workspace, summary
 
 
@@ -373,3 +371,35 @@ def persistence_baseline_accuracy(spark: SparkSession, folder: str) -> DataFrame
         .withColumn("accuracy", F.col("correct") / F.col("n_test"))
         .withColumn("accepted", TR.gate(F.col("accuracy")))
     )
+
+
+def promote_better_models(
+    spark: SparkSession, folder: str, registered_at=None, candidate_at=None, out: str | None = None
+) -> DataFrame:
+    """Replace registered models by newer ones that forecast later minutes better beyond chance.
+
+    Models are trained at ``registered_at`` (default: an hour after the first
+    minute) and registered in ``out``, then again at ``candidate_at`` (default:
+    half an hour later).  Both are tested on all minutes after that.  A better
+    candidate is saved and registered, as is one whose target has no model yet;
+    all other registered models stay.  One row per tested target.
+    """
+    out = out or job_folder(spark, "promotion")
+    if registered_at is None:
+        registered_at = feed.first_minute(spark, folder) + dt.timedelta(hours=1)
+    registered_at = X.utc_minute(registered_at)
+    candidate_at = registered_at + dt.timedelta(minutes=30) if candidate_at is None else X.utc_minute(candidate_at)
+    apart = os.path.join(out, "candidates")
+    train_models(spark, folder, out, registered_at)
+    train_models(spark, folder, apart, candidate_at)
+    registered, candidates = (MS.published_models(spark, os.path.join(w, "registry")) for w in (out, apart))
+
+    latest = feed.latest_minute(spark, folder)
+    hours = int((latest - candidate_at) / dt.timedelta(hours=1)) + 2
+    later = feed.minute_summary_between(spark, folder, candidate_at - dt.timedelta(minutes=X.LAGS), latest).checkpoint()
+    test = X.build_examples(later, links(spark, folder), latest, hours).where(F.col("label_minute") > F.lit(candidate_at))
+    found = TR.compare_models(SP.usable(test), registered, candidates).checkpoint()
+
+    better = candidates.join(found.where("promoted"), "target_id", "left_semi")
+    publish(better.unionByName(candidates.join(registered, "target_id", "left_anti")), out)
+    return found

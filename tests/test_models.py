@@ -15,6 +15,7 @@ from roadspeed.operators import runs as RU
 from roadspeed.operators import split as SP
 from roadspeed.operators import training as TR
 from roadspeed.operators import windows as W
+from roadspeed.plans import training as P
 from roadspeed.sources import models as MS
 
 UTC = dt.timezone.utc
@@ -156,3 +157,25 @@ def test_chronological_split_never_tests_before_training(spark, share):
     train = [r["label_minute"] for r in sp if r["is_train"]]
     test = [r["label_minute"] for r in sp if not r["is_train"]]
     assert len(train) == 6 and max(train) < min(test)
+
+
+def test_the_chance_of_heads(spark):
+    cases = [(0, 0), (0, 5), (5, 5), (3, 7), (12, 16), (900, 2000), (1100, 2000)]
+    found = spark.createDataFrame(cases, "heads bigint, tosses bigint").select(TR.heads_at_least(F.col("heads"), F.col("tosses"))).collect()
+    for (heads, tosses), row in zip(cases, found):
+        assert row[0] == pytest.approx(sum(math.comb(tosses, k) for k in range(heads, tosses + 1)) / 2**tosses, rel=1e-9)
+
+
+def test_only_better_models_replace_registered_ones(spark, medium, scratch):
+    found = {r["target_id"]: r for r in P.promote_better_models(spark, medium, out=scratch).collect()}
+    before = MS.read_registry(spark, os.path.join(scratch, "candidates", "registry")).collect()
+    after = MS.read_registry(spark, os.path.join(scratch, "registry")).collect()
+    times = sorted({r["trained_at"] for r in after} | {r["trained_at"] for r in before})
+    first = {r["target_id"] for r in after if r["trained_at"] == times[0]}
+    candidates = {r["target_id"] for r in before}
+    assert set(found) == first & candidates
+    promoted = {t for t, r in found.items() if r["promoted"]}
+    assert {r["target_id"] for r in after if r["trained_at"] > times[0]} == promoted | candidates - first
+    for r in found.values():
+        assert r["registered_correct"] - r["registered_only"] == r["candidate_correct"] - r["candidate_only"]
+        assert r["n_test"] >= r["registered_correct"] + r["candidate_only"] and r["promoted"] == (r["p_value"] < 0.05)
