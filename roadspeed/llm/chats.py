@@ -8,7 +8,7 @@ equal conversations the one with the smallest id stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.llm.texts import stored
@@ -19,10 +19,11 @@ def with_beginnings(turns: DataFrame) -> DataFrame:
     """Each turn with its ``place`` from 1, and ``beginning``, a hash of all turns up to it.
 
     Repeated rows count once; turns of one number go by role and text.  A null
-    role or text counts as an empty one.
+    role or text counts as an empty one; turns without a conversation are left out.
     """
     empty = F.lit("")
-    turns = turns.select("conv_id", "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text")).distinct()
+    turns = turns.select("conv_id", "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
+    turns = turns.where(F.col("conv_id").isNotNull()).distinct()
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     turns = turns.withColumn("place", F.row_number().over(order))
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -45,7 +46,10 @@ def maximal(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``n_turns`` and ``text``, each turn headed by its role."""
     said = F.array_sort(F.collect_list(F.struct("place", "role", "text")))
-    line = lambda t: F.concat(F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n"))
+
+    def line(turn: Column) -> Column:
+        return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("\n"))
+
     chats = turns.groupBy("conv_id").agg(said.alias("said"))
     return chats.select("conv_id", F.size("said").alias("n_turns"), F.array_join(F.transform("said", line), "").alias("text"))
 

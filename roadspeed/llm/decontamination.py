@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.llm.texts import ALPHANUMERIC, Words, documents, lists, map_batches, pieces, ranges, sequences, words
@@ -240,14 +240,17 @@ def find(docs: DataFrame, items: DataFrame, columns: list[str]) -> DataFrame:
         every = _all_shingles(windows)
         probes = _rarest(windows, every, _corpus_counts(docs, every)) if every else {}
         found = _search(found, windows, probes, [*columns, "text"] if more else columns)
-    return found.select(*columns, F.col("_n_words").alias("n_words"), F.col("_hits").alias("hits"), F.col("_items").alias("items"))
+    return found.select(*columns, F.col("_n_words").alias("n_words"), F.col("_hits").alias("hits"), F.array_distinct("_items").alias("items"))
 
 
 def contamination(found: DataFrame) -> DataFrame:
     """Add ``n_hit``, the words covered, and ``contaminated``: at least one word in twenty is."""
     ends = F.filter("hits", lambda x, i: i % 2 == 1)
     begins = F.filter("hits", lambda x, i: i % 2 == 0)
-    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
+
     found = found.withColumn("n_hit", total(ends) - total(begins))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 

@@ -203,11 +203,11 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
             known = common[at] == found.hash if len(common) else np.zeros(len(at), dtype=bool)
             raised = np.zeros(len(at))
             raised[known] = np.log10(n[at[known]] + 1.0)
-            total = lambda x: pa.array(np.bincount(found.document, weights=x, minlength=size))  # noqa: B023, E731
+            sums = [pa.array(np.bincount(found.document, weights=x, minlength=size)) for x in (known, raised, gain)]
             rare = lists(found.hash[~known].view(np.int64), np.bincount(found.document[~known], minlength=size), pa.int64())
             ids = batch.column("doc_id").slice(piece.first, size)
             n_tokens = pa.array(np.bincount(found.document, minlength=size))
-            columns = [ids, n_tokens, total(known), total(raised), total(gain), rare]
+            columns = [ids, n_tokens, *sums, rare]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "known", "raised", "gain", "rare"])
 
     schema = "doc_id long, n_tokens long, known double, raised double, gain double, rare array<long>"

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadspeed.llm.texts import documents, stored
+from roadspeed.llm.texts import documents, free_name, stored
 
 #: Weights of the sources in code-point order, repeated as often as needed.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -164,9 +164,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = MOST_
     unit = F.xxhash64("doc_id")
     sized = docs.select(unit.alias("unit"), "source", word_count(F.col("text")).alias("size"))
     units = stored(sized.groupBy("unit").agg(F.min("source").alias("source"), F.sum("size").alias("size")))
-    takes = take(units, weights, most).where("takes > 0").select(F.col("unit").alias("_unit"), F.col("takes").alias("_takes"))
-    kept = docs.withColumn("_unit", unit).join(takes, "_unit")
-    return kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_takes")))).select(*docs.columns)
+    mark, times, copy = (free_name(docs, name) for name in ("_unit", "_takes", "_copy"))
+    takes = take(units, weights, most).where("takes > 0").select(F.col("unit").alias(mark), F.col("takes").alias(times))
+    kept = docs.withColumn(mark, unit).join(takes, mark)
+    return kept.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.llm.components import components
-from roadspeed.llm.texts import Piece, documents, lists, map_batches, mix, pieces, ranges, sequences, stored, words
+from roadspeed.llm.texts import Piece, documents, free_name, lists, map_batches, mix, pieces, ranges, sequences, stored, words
 
 SHINGLE_WORDS = 5
 #: Shared shingles in percent of all shingles of both sets.
@@ -290,11 +290,12 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     fine: a null id comes after all others, and of rows with the same id and
     text one stays.  Rows without words are in no group and all stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = link_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    chosen = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = link_groups(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    chosen = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return rows.join(chosen, row, "left_semi").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

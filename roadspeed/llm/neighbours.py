@@ -100,8 +100,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     vectors = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding", size)
     queries = queries.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding", size)
     n_vectors, n_queries = max(1, -(-vectors.count() // VECTOR_BLOCK)), max(1, -(-queries.count() // QUERY_BLOCK))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def own(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
     left = vectors.withColumn("block", own(n_vectors)).withColumn("query_block", every(n_queries))
     right = queries.withColumn("query_block", own(n_queries)).withColumn("block", every(n_vectors))
 

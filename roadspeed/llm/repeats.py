@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.llm.texts import Piece, RangeHashes, documents, map_batches, pieces, ranges, stored
@@ -209,14 +209,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     open_keys = open_keys.where("fewest = 1 and (different > 1 or inner)").select("key", "different")
     wanted = names.join(open_keys, "key").select("one.*", "key", "different", (F.col("copies") > 1).alias("settled"))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "different", "settled")).alias("wanted"))
-    cut = lambda x: F.struct(
-        x["start"].alias("start"),
-        x["windows"].alias("windows"),
-        x["key"].alias("key"),
-        x["different"].alias("different"),
-        x["settled"].alias("settled"),
-        F.substring(F.col("data"), (x["start"] + 1).cast("int"), (x["windows"] - 1 + PASSAGE_BYTES).cast("int")).alias("bytes"),
-    )
+
+    def cut(x: Column) -> Column:
+        same = [x[name].alias(name) for name in ("start", "windows", "key", "different", "settled")]
+        bytes_of = F.substring(F.col("data"), (x["start"] + 1).cast("int"), (x["windows"] - 1 + PASSAGE_BYTES).cast("int"))
+        return F.struct(*same, bytes_of.alias("bytes"))
+
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(wanted, "doc_id")
     fragments = stored(texts.select("doc_id", F.inline(F.transform("wanted", cut))))
 

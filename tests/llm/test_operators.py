@@ -186,3 +186,19 @@ def test_token_counts_and_base_scores(docs, texts, empty):
         assert abs(r["base_score"] - sum(np.log10((count[w] + 1) / room) for w in own)) < 1e-6 * len(own)
         assert r["score"] < 0
     assert language_model.score(docs, empty).count() == len(texts)
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """The operators' own columns give way to those of the documents."""
+    rows = [(i % 40 if i % 9 else None, f"text number {i} of many words" if i % 5 else None, "s", i, i, i, i) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row long, _unit long, _takes long, _copy long")
+    for stage in (near_copies.one_of_each, mixing.mix):
+        found = stage(docs)
+        assert found.columns == docs.columns and {tuple(r) for r in found.collect()} <= set(rows)
+
+
+def test_a_repeated_item_counts_once(spark):
+    text = " ".join(f"word{i}" for i in range(20))
+    items = spark.createDataFrame([(1, text), (1, text), (1, f"{text} and more"), (2, text)], "item_id long, text string")
+    found = decontamination.find(spark.createDataFrame([(5, f"{text} and more")], "doc_id long, text string"), items, ["doc_id"])
+    assert sorted(found.first()["items"]) == ["1", "2"]
