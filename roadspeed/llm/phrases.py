@@ -159,7 +159,11 @@ def _filters(threshold: int, counters: int, bits: int):
 
 
 def _counts(filter_bits, ranges: int, bits: int):
-    """Count the sequences that pass the filter, by their words; ``size`` 0 counts all words of a language."""
+    """Count the sequences that pass the filter, by their words; ``size`` 0 counts all words of a language.
+
+    A task gives one row per range of hashes, so that :func:`_totals` can add up
+    a range at a time.
+    """
     shift = np.uint64(64 - ranges.bit_length() + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,12 +181,17 @@ def _counts(filter_bits, ranges: int, bits: int):
             waiting = 0
 
         def flush() -> pa.RecordBatch:
-            rows = [(lang, "", 0, n) for lang, n in totals.items()]
+            rows, bounds = [(lang, "", 0, n) for lang, n in totals.items()], np.zeros(ranges, dtype=np.int64)
             if held:
                 combine()
                 rows += [(*phrases[h], n) for h, n in zip(*(column.tolist() for column in held[0]))]
+                bounds = np.searchsorted(held[0][0] >> shift, np.arange(ranges, dtype=np.uint64))
+            # The words of the languages go with the first range.
+            ends = np.append(0, np.append(bounds[1:], len(rows) - len(totals)) + len(totals))
             held.clear(), phrases.clear(), totals.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _COUNTS.types)], schema=_COUNTS)
+            counts = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _COUNTS.types)], _COUNTS.names)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(ranges), pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), counts)], ["range", "counts"])
 
         for batch in batches:
             for piece, found, salts, langs in _texts(batch):
@@ -215,6 +224,28 @@ def _counts(filter_bits, ranges: int, bits: int):
     return run
 
 
+def _totals(threshold: int):
+    """Add up the counts of all tasks, sorted by range, and keep what reaches the threshold."""
+
+    def frequent(sums: dict[tuple, int]) -> pa.RecordBatch:
+        rows = [(*key, n) for key, n in sums.items() if n >= threshold or key[2] == 0]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(_COUNTS.types)], schema=_COUNTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, sums = None, {}
+        for batch in batches:
+            for i, counts in zip(batch["range"].to_pylist(), batch["counts"]):
+                if i != number:
+                    yield frequent(sums)
+                    number, sums = i, {}
+                lang, phrase, size, n = (counts.values.field(name).to_pylist() for name in _COUNTS.names)
+                for key, more in zip(zip(lang, phrase, size), n):
+                    sums[key] = sums.get(key, 0) + more
+        yield frequent(sums)
+
+    return run
+
+
 _LOWER = {c: c + 32 for c in range(0x41, 0x5B)}
 
 
@@ -243,8 +274,10 @@ def frequent_sequences(docs: DataFrame, threshold: int = THRESHOLD, counters: in
     for row in dealt.mapInArrow(_filters(threshold, counters, bits), "range int, bits binary").collect():
         marks[row["range"]] = np.frombuffer(row["bits"], np.uint8)
     sent = spark.sparkContext.broadcast(marks.ravel())
-    found = docs.mapInArrow(_counts(sent, ranges, bits), "lang string, phrase string, size int, n long")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("size") == 0))
+    row = "lang string, phrase string, size int, n long"
+    counts = docs.mapInArrow(
+        _counts(sent, ranges, bits), "range int, counts array<struct<lang:string,phrase:string,size:int,n:bigint>>")
+    return counts.repartition("range").sortWithinPartitions("range").mapInArrow(_totals(threshold), row)
 
 
 def _part(first: Column, length: Column) -> Column:
