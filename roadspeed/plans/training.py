@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadspeed.functions.formats import example_line
-from roadspeed.operators import correlation
+from roadspeed.operators import correlation, shared_model
 from roadspeed.operators import features as X
 from roadspeed.operators import runs as RU
 from roadspeed.operators import split as SP
@@ -403,3 +404,25 @@ def promote_better_models(
     better = candidates.join(found.where("promoted"), "target_id", "left_semi")
     publish(better.unionByName(candidates.join(registered, "target_id", "left_anti")), out)
     return found
+
+
+def forecast_all_monitors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Forecast speed classes of every monitor with one model that learned from all of them.
+
+    The model learns from the older 60% of the feed's minutes, is saved in
+    ``out`` and loaded again.  It forecasts every later cell, for comparison
+    with what came true, and each monitor's minute after the end of the feed.
+    """
+    cells = feed.minute_summary_all(spark, folder).select("monitor_id", "minute", "avg_speed", "speed_class").checkpoint()
+    minute = F.unix_seconds("minute") / 60
+    first, last = cells.agg(F.min(minute).cast("bigint"), F.max(minute).cast("bigint")).first()
+    if first is None or first == last:
+        raise ValueError("a shared model needs readings of at least two minutes")
+    split_at = F.timestamp_seconds(F.lit((first + (last - first + 1) * 6 // 10) * 60))
+    coming = cells.select("monitor_id", F.timestamp_seconds(F.lit((last + 1) * 60)).alias("minute")).distinct()
+    known = shared_model.with_past(cells.unionByName(coming, allowMissingColumns=True)).checkpoint()
+
+    path = os.path.join(out or job_folder(spark, "shared_model"), "model")
+    shared_model.fit(known.where((F.col("minute") < split_at) & (F.col("speed_class") >= 0))).save(path)
+    later = known.where((F.col("minute") >= split_at) & (F.col("speed_class").isNull() | (F.col("speed_class") >= 0)))
+    return shared_model.forecast(later, PipelineModel.load(path))

@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 
-from compare import spark_rows
+from compare import assert_same, duck, spark_rows
 from roadspeed.operators import features as X
 from roadspeed.operators import jams, profiles as P, readings as R, windows as W
+from roadspeed.plans import history, history_sql
 from roadspeed.session import prepare_session
 
 START = dt.datetime(2024, 5, 14, 23, 58, tzinfo=dt.timezone.utc)
@@ -119,6 +120,27 @@ def test_a_jam_spreads_over_linked_monitors(spark):
     assert jams.trace_jams(table.limit(0), links).count() == 0
 
 
+def test_congestion_arrives_one_link_a_minute(spark):
+    table = summary(spark, {
+        "a": {0: 5, 1: 5, 2: 5, 9: 5},    # two outbreaks
+        "b": {2: 5, 3: 5, 4: 5},          # entered from a at minute 2
+        "c": {2: 5, 3: 5},                # breaks out by itself at minute 2, and is entered from b at 3
+        "z": {0: 5, 2: 5},                # linked to nothing, with a minute in between
+    })
+    links = spark.createDataFrame(LINKS, "target_id string, neighbour_id string, pos int")
+    assert rows(jams.jam_arrivals(table, links)) == {
+        ("a", minute(0), "a", minute(0), 0), ("a", minute(0), "b", minute(2), 2), ("a", minute(0), "c", minute(3), 3),
+        ("c", minute(2), "c", minute(2), 0), ("c", minute(2), "b", minute(3), 1),
+        ("a", minute(9), "a", minute(9), 0), ("z", minute(0), "z", minute(0), 0), ("z", minute(2), "z", minute(2), 0)}
+    assert jams.jam_arrivals(table.limit(0), links).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_jam_arrivals_equal_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(history.trace_jam_arrivals(spark, folder), duck(folder), history_sql.JAM_ARRIVALS)
+
+
 def test_jams_match_a_search_from_cell_to_cell(spark, medium):
     from roadspeed.plans import feed, history, training
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import math
 import os
@@ -11,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadspeed.operators import features as X
-from roadspeed.operators import runs as RU
+from roadspeed.operators import runs as RU, shared_model
 from roadspeed.operators import split as SP
 from roadspeed.operators import training as TR
 from roadspeed.operators import windows as W
-from roadspeed.plans import training as P
+from roadspeed.plans import feed, training as P
 from roadspeed.sources import models as MS
 
 UTC = dt.timezone.utc
@@ -179,3 +180,35 @@ def test_only_better_models_replace_registered_ones(spark, medium, scratch):
     for r in found.values():
         assert r["registered_correct"] - r["registered_only"] == r["candidate_correct"] - r["candidate_only"]
         assert r["n_test"] >= r["registered_correct"] + r["candidate_only"] and r["promoted"] == (r["p_value"] < 0.05)
+
+
+def test_shared_model_beats_the_last_and_the_usual_class(spark, medium):
+    cells = collections.defaultdict(dict)
+    for r in feed.minute_summary_all(spark, medium).collect():
+        cells[r["monitor_id"]][r["minute"]] = r["speed_class"]
+    first, last = min(min(c) for c in cells.values()), max(max(c) for c in cells.values())
+    step = dt.timedelta(minutes=1)
+    split_at = first + ((last - first) // step + 1) * 6 // 10 * step
+    found = {(r["monitor_id"], r["minute"]): r for r in P.forecast_all_monitors(spark, medium).collect()}
+    want = {(m, t): c for m, own in cells.items() for t, c in own.items() if t >= split_at and c >= 0}
+    assert {k: r["actual_class"] for k, r in found.items()} == want | {(m, last + step): None for m in cells}
+    assert all(0 <= r["predicted_class"] <= 10 for r in found.values())
+    right = [0, 0, 0]
+    for (monitor, minute), actual in want.items():
+        own = cells[monitor]
+        usual = collections.Counter(c for t, c in own.items() if t < split_at).most_common(1)
+        before = [t for t in own if t < minute]
+        right[0] += found[monitor, minute]["predicted_class"] == actual
+        right[1] += bool(before) and own[max(before)] == actual
+        right[2] += bool(usual) and usual[0][0] == actual
+    assert right[0] > 1.1 * max(right[1:])
+
+
+def test_only_earlier_cells_tell_a_monitors_past(spark):
+    """Made-up speeds: changing a minute and all later ones leaves what was known before it."""
+    rows = [("a", dt.datetime(2024, 5, 14, 8, i), 10.0 * i, i) for i in range(0, 12, 2)]
+    changed = rows[:3] + [(m, t, 99.0, 9) for m, t, *_ in rows[3:]]
+    schema = "monitor_id string, minute timestamp, avg_speed double, speed_class int"
+    one, two = (shared_model.with_past(spark.createDataFrame(r, schema)).drop("speed_class").orderBy("minute").collect() for r in (rows, changed))
+    assert one[:4] == two[:4] and one[4] != two[4]
+    assert (one[3]["speed_1"], one[3]["age_1"], one[3]["mean_ever"], one[0]["speed_1"]) == (40.0, 2.0, 20.0, shared_model.UNKNOWN)
