@@ -39,7 +39,8 @@ def maximal(turns: DataFrame) -> DataFrame:
     whole = marks.groupBy("conv_id").agg(F.max(F.struct("place", "beginning")).alias("last")).select("conv_id", "last.*")
     ends = whole.select("conv_id", F.col("place").alias("n_turns"))
     inner = marks.join(ends, "conv_id").where("place < n_turns").select("beginning").distinct()
-    kept = whole.join(inner, "beginning", "left_anti").groupBy("beginning").agg(F.min("conv_id").alias("conv_id"))
+    # Equal conversations become one row first, so that many of them don't meet in one task.
+    kept = whole.groupBy("beginning").agg(F.min("conv_id").alias("conv_id")).join(inner, "beginning", "left_anti")
     return turns.join(kept.select("conv_id"), "conv_id", "left_semi").drop("beginning")
 
 

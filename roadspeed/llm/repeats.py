@@ -34,6 +34,9 @@ BLOCK_BYTES = 1 << 20
 #: A key with more different stretches than this is settled window by window instead.
 KEY_STRETCHES = 3000
 
+#: What tells documents apart: ids may be null or repeated.
+DOCUMENT = "document struct<doc_id: bigint, content: bigint>"
+
 _WIDTH = PASSAGE_BYTES - RUN_BYTES + 1
 
 
@@ -162,10 +165,10 @@ def _stretches(docs: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch.column("text")):
             document, *columns = stretches(piece)
-            ids = batch.column("doc_id").take(pa.array(piece.first + document))
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "start", "windows", "key", "name", "inner"])
+            ids = batch.column("document").take(pa.array(piece.first + document))
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["document", "start", "windows", "key", "name", "inner"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, start long, windows long, key long, name long, inner boolean")
+    return map_batches(docs.select("document", "text"), run, f"{DOCUMENT}, start long, windows long, key long, name long, inner boolean")
 
 
 def _settle(block: pa.Table) -> pa.Table:
@@ -173,7 +176,7 @@ def _settle(block: pa.Table) -> pa.Table:
     number, place = repeated_windows(block["bytes"].to_pylist(), block["windows"].to_numpy(), block["settled"].to_numpy())
     number, first, last = _spans(number, place)
     start = block["start"].to_numpy()[number]
-    return pa.table({"doc_id": block["doc_id"].take(pa.array(number)), "first": start + first, "last": start + last + PASSAGE_BYTES})
+    return pa.table({"document": block["document"].take(pa.array(number)), "first": start + first, "last": start + last + PASSAGE_BYTES})
 
 
 def _by_window(fragments: DataFrame) -> DataFrame:
@@ -184,43 +187,44 @@ def _by_window(fragments: DataFrame) -> DataFrame:
             data = np.frombuffer(batch.column("bytes")[i].as_py(), dtype=np.uint8)
             name = RangeHashes(data).sliding(PASSAGE_BYTES).view(np.int64)
             n, start = len(name), batch.column("start")[i].as_py()
-            same = [pa.array([batch.column(c)[i].as_py()] * n, t) for c, t in (("doc_id", pa.int64()), ("settled", pa.bool_()))]
-            yield pa.RecordBatch.from_arrays([*same, pa.array(start + np.arange(n)), pa.array(name)], ["doc_id", "settled", "first", "name"])
+            same = [batch.column(c).take(pa.array(np.full(n, i))) for c in ("document", "settled")]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(start + np.arange(n)), pa.array(name)], ["document", "settled", "first", "name"])
 
-    windows = map_batches(fragments.select("doc_id", "settled", "start", "bytes"), run, "doc_id long, settled boolean, first long, name long")
+    windows = map_batches(fragments.select("document", "settled", "start", "bytes"), run, f"{DOCUMENT}, settled boolean, first long, name long")
     often = windows.groupBy("name").agg(F.sum(F.when(F.col("settled"), 2).otherwise(1)).alias("n")).where("n > 1").select("name")
-    return windows.where("not settled").join(often, "name").select("doc_id", "first", (F.col("first") + PASSAGE_BYTES).alias("last"))
+    return windows.where("not settled").join(often, "name").select("document", "first", (F.col("first") + PASSAGE_BYTES).alias("last"))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The bytes of each document that repeated passages cover: ``doc_id``, ``first``, ``last`` (exclusive); spans may overlap."""
+    """The bytes of each document that repeated passages cover: ``document``, ``first``, ``last`` (exclusive); spans may overlap."""
     rows = stored(_stretches(docs))
     keys = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("inner").alias("inner")).where("n > 1 or inner").select("key")
     rows = stored(rows.join(keys, "key"))
     names = rows.groupBy("key", "name").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("one"), F.max("inner").alias("inner")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("document", "start", "windows")).alias("one"), F.max("inner").alias("inner")
     )
     names = stored(names)
     equal = rows.join(names.where("copies > 1").select("key", "name"), ["key", "name"])
-    spans = equal.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + PASSAGE_BYTES).alias("last"))
+    spans = equal.select("document", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1 + PASSAGE_BYTES).alias("last"))
 
     # A key needs a closer look if its stretches differ or one may repeat within itself.
     open_keys = names.groupBy("key").agg(F.count(F.lit(1)).alias("different"), F.min("copies").alias("fewest"), F.max("inner").alias("inner"))
     open_keys = open_keys.where("fewest = 1 and (different > 1 or inner)").select("key", "different")
     wanted = names.join(open_keys, "key").select("one.*", "key", "different", (F.col("copies") > 1).alias("settled"))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key", "different", "settled")).alias("wanted"))
+    wanted = wanted.groupBy("document").agg(F.collect_list(F.struct("start", "windows", "key", "different", "settled")).alias("wanted"))
 
     def cut(x: Column) -> Column:
         same = [x[name].alias(name) for name in ("start", "windows", "key", "different", "settled")]
         bytes_of = F.substring(F.col("data"), (x["start"] + 1).cast("int"), (x["windows"] - 1 + PASSAGE_BYTES).cast("int"))
         return F.struct(*same, bytes_of.alias("bytes"))
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("data")).join(wanted, "doc_id")
-    fragments = stored(texts.select("doc_id", F.inline(F.transform("wanted", cut))))
+    texts = docs.select("document", F.col("text").cast("binary").alias("data")).join(wanted, "document")
+    fragments = texts.select("document", F.inline(F.transform("wanted", cut)))
+    fragments = stored(fragments.dropDuplicates(["document", "start"]))  # a repeated row adds none
 
     blocks = max(1, -(-(fragments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BLOCK_BYTES))
     few = fragments.where(F.col("different") <= KEY_STRETCHES).withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
-    settled = few.repartition(blocks, "block").groupBy("block").applyInArrow(_settle, "doc_id long, first long, last long")
+    settled = few.repartition(blocks, "block").groupBy("block").applyInArrow(_settle, f"{DOCUMENT}, first long, last long")
     spans = spans.unionByName(settled)
     if not fragments.where(F.col("different") > KEY_STRETCHES).isEmpty():
         spans = spans.unionByName(_by_window(fragments.where(F.col("different") > KEY_STRETCHES)))
@@ -232,11 +236,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Every byte in a string of ``PASSAGE_BYTES`` that also starts elsewhere goes,
     in all places, judged on the texts as given.  Passages never reach from one
-    document into another.  Null texts count as empty.  Cuts may fall inside a
+    document into another.  Null texts count as empty.  Every row is a document
+    of its own, also where its id is null or repeated.  Cuts may fall inside a
     character, so ``kept`` is binary.
     """
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    both = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(spans, "doc_id", "left")
+    own = F.struct("doc_id", F.xxhash64("text").alias("content"))
+    docs = docs.select(own.alias("document"), F.coalesce("text", F.lit("")).alias("text"))
+    spans = repeated_spans(docs).groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    both = docs.join(spans, "document", "left").select("document.doc_id", "text", "spans")
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         spans = batch.column("spans")

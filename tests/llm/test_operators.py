@@ -67,6 +67,17 @@ def test_repeated_passages_go_everywhere(docs, texts, empty, monkeypatch):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_rows_with_one_id_or_none_are_documents_of_their_own(spark, monkeypatch):
+    passage, alone = "".join(f"{i:04}" for i in range(120)), "".join(f"{i:04}" for i in range(5000, 5150))
+    rows = [(1, f"a{passage}b"), (1, f"other {passage}"), (None, f"{passage}."), (None, alone), (2, "twice" * 20), (3, None), (3, None)]
+    rows += [(4, f"{alone[:420]}4"), (4, f"{alone[:420]}4")]
+    for most in (repeats.KEY_STRETCHES, 1):
+        monkeypatch.setattr(repeats, "KEY_STRETCHES", most)
+        found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+        expected = [(1, b"ab"), (1, b"other "), (None, b"."), (None, alone[420:].encode()), (2, b"twice" * 20), (3, b""), (3, b""), (4, b""), (4, b"")]
+        assert Counter((r["doc_id"], bytes(r["kept"])) for r in found) == Counter(expected)
+
+
 def test_benchmark_windows_are_found_wherever_they_occur(spark, docs, texts, empty, monkeypatch):
     part = " ".join((texts[10] or "").split()[5:25])
     items = [(1, part), (2, "One"), (3, None), (4, ""), (5, part), (None, part.upper())]
