@@ -43,8 +43,8 @@ SHORTEST_WINDOW = 40
 #: Words whose lead a task remembers.
 REMEMBERED = 400_000
 
-#: Bytes of the shortest words looked at, and of the beginning by which ordinary words resemble telling ones.
-_SHORTEST, _BEGINNING = 4, 4
+#: Bytes of the beginning by which ordinary words resemble telling ones.
+_BEGINNING = 4
 #: Matches shorter than six bytes are mere syllables.
 _SETTINGS = {"search_log": 7, "min_match": 6, "strategy": zstandard.STRATEGY_LAZY2}
 #: Places for the word sequences seen, to tell copies by.
@@ -87,19 +87,18 @@ class Distance:
     def widest(self, piece: Piece) -> np.ndarray:
         """The widest lead among the words of each document; 0 without any."""
         found, data = words(piece), lower(piece.data).tobytes()
-        long = np.flatnonzero(found.end - found.start >= _SHORTEST)
-        distinct, first, number = np.unique(found.hash[long], return_index=True, return_inverse=True)
+        distinct, first, number = np.unique(found.hash, return_index=True, return_inverse=True)
         if len(self._known) > REMEMBERED:
             self._known.clear()
         leads, known = np.zeros(len(distinct), dtype=np.int64), self._known
-        begin, end = found.start[long[first]].tolist(), found.end[long[first]].tolist()
+        begin, end = found.start[first].tolist(), found.end[first].tolist()
         for i, key in enumerate(distinct.tolist()):
             lead = known.get(key)
             if lead is None:
                 lead = known[key] = self.lead(data[begin[i] : end[i]])
             leads[i] = lead
         widest = np.zeros(len(piece), dtype=np.int64)
-        np.maximum.at(widest, found.documents()[long], leads[number])
+        np.maximum.at(widest, found.documents(), leads[number])
         return np.minimum(widest, WIDEST)
 
 
@@ -135,7 +134,7 @@ def _telling_words(toxic: pa.Array, ordinary: Counter[bytes], ordinary_texts: in
     least = max(TELLING_TEXTS, TELLING_SHARE * len(toxic))
     lead = TELLING_LEAD * len(toxic) / max(1, ordinary_texts)
     count = _text_counts(toxic)
-    return _by_count(Counter({w: n for w, n in count.items() if len(w) >= _SHORTEST and n >= least and n >= lead * (ordinary[w] + 0.2)}))
+    return _by_count(Counter({w: n for w, n in count.items() if n >= least and n >= lead * (ordinary[w] + 0.2)}))
 
 
 def _content(parts: list[bytes], size: int) -> bytes:

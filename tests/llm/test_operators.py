@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -166,15 +167,16 @@ def test_classifiers_tell_held_out_texts_apart(spark, texts):
     assert toxicity.score(docs, toxicity.learn(docs, nothing), ["doc_id"]).count() == len(rows)
 
 
-def test_telling_words_of_ordinary_syllables_are_found():
+@pytest.mark.parametrize("length", [1, 3])
+def test_telling_words_of_ordinary_syllables_are_found(length):
     # Made up for the test: no word here means anything, and the telling ones use the same syllables as all others.
     draw = random.Random(3)
     syllables = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "nrs"][::3]
 
-    def word() -> str:
-        return "".join(draw.choices(syllables, k=3))
+    def word(length: int = 3) -> str:
+        return "".join(draw.choices(syllables, k=length))
 
-    telling = [word() for _ in range(12)]
+    telling = [word(length) for _ in range(12)]
     classes = np.array([int(i % 4 == 0) for i in range(1600)])
     texts = [" ".join([*(word() for _ in range(30)), *draw.choices(telling, k=2 * c), *(word() for _ in range(30))]) for c in classes.tolist()]
     learned = np.arange(1600) < 1200
