@@ -201,3 +201,15 @@ def test_members_keep_their_text_as_sent(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "value string")
     assert {r["value"]: r["f"] for r in rows.select("value", M.parse_fields(F.col("value")).alias("f")).collect()} == texts
+
+
+def test_standard_text_needs_no_parser_and_gives_the_same_reading(spark):
+    # Bodies made up for the test; a leading space makes the parser read the same message.
+    standard = ['{"monitor_id":"0001","speed":"050"}', '{"monitor_id":"","speed":"-007"}', '{"monitor_id":"０１","speed":"3000000001"}']
+    others = ['{"monitor_id":"a\\n","speed":"1"}', '{"monitor_id":"1","speed":1}', '{"monitor_id":"1","speed":"1"}}', '{"monitor_id":"1","speed":"1"} ']
+    rows = messages(spark, standard + others)
+    digits = rows.orderBy("msg_offset").select(M.standard_parts(F.col("value"))["digits"]).collect()
+    assert [r[0] for r in digits] == ["050", "-007", "3000000001", "", "", "", ""]
+    found = ["msg_offset", "monitor_id", "speed", "outcome"]
+    parsed = R.classify(rows.withColumn("value", F.concat(F.lit(" "), "value")))
+    assert sorted(R.classify(rows).select(*found).collect()) == sorted(parsed.select(*found).collect())
