@@ -213,3 +213,14 @@ def test_standard_text_needs_no_parser_and_gives_the_same_reading(spark):
     found = ["msg_offset", "monitor_id", "speed", "outcome"]
     parsed = R.classify(rows.withColumn("value", F.concat(F.lit(" "), "value")))
     assert sorted(R.classify(rows).select(*found).collect()) == sorted(parsed.select(*found).collect())
+
+
+def test_parsing_a_feed_leaves_standard_text_to_no_parser(spark):
+    # Bodies made up for the test.
+    rows = messages(spark, ['{"monitor_id":"0001","speed":"050"}', '{"speed": 1.50, "monitor_id": "0002"}', '{"monitor_id":"1"}}', None])
+    parsed = R.parse_messages(rows)
+    assert [r["fields"] for r in parsed.orderBy("msg_offset").collect()] == [
+        {"monitor_id": "0001", "speed": "050"}, {"speed": "1.50", "monitor_id": "0002"}, None, None]
+    # Each message is parsed in one place of the plan, and only there.
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
