@@ -35,6 +35,13 @@ READINGS = [
 ]
 
 
+def test_minutes_reached_are_those_of_the_windows(spark):
+    # Every second around a minute's end, made up for the test.
+    rows = readings(spark, READINGS + [("0004", at(10, m, s), 1) for m in (0, 1) for s in range(60)])
+    ends = W.window_totals(rows).select("monitor_id", F.date_trunc("minute", "window_end").alias("minute")).distinct()
+    assert sorted(W.minutes_reached(rows).collect()) == sorted(ends.collect())
+
+
 def test_each_reading_lands_in_two_windows(spark):
     totals = W.window_totals(readings(spark, READINGS))
     got = {(r["monitor_id"], r["window_end"].strftime("%d %H:%M:%S")): (r["speed_sum"], r["vehicle_count"])
