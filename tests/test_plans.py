@@ -25,6 +25,12 @@ def test_each_message_is_parsed_once(spark, small):
     assert physical.count("parseJson(") == 1
 
 
+def test_each_message_is_matched_once(spark, small):
+    text = plan_text(feed.readings(spark, small), "extended")
+    physical = text[text.index("== Physical Plan =="):]
+    assert physical.count('"monitor_id":"(') == 1
+
+
 def test_look_back_range_reaches_the_parquet_scan(spark, small):
     as_of = dt.datetime(2024, 5, 15, 0, 30, tzinfo=dt.timezone.utc)
     text = plan_text(training.lookback_summary(spark, small, as_of))
