@@ -65,6 +65,20 @@ def test_a_minute_keeps_its_last_window_not_its_total(spark):
                    ("0002", "01 1000"): (60, 1), ("0003", "02 0000"): (7, 1)}
 
 
+def test_minute_cells_are_the_last_windows_from_one_aggregation(spark):
+    # Readings made up for the test: all sets of 10-second steps in which a monitor may report, and one before 1970.
+    rows = [(f"{steps:03d}", at(10, 0, 0) + dt.timedelta(seconds=10 * k + steps % 10), steps + k)
+            for steps in range(1, 512) for k in range(9) if steps >> k & 1]
+    rows = readings(spark, rows + [("old", dt.datetime(1969, 12, 31, 23, 59, 41, 5, tzinfo=dt.timezone.utc), -3)])
+    cells = W.minute_cells(rows)
+    want = sorted(W.minute_last_window(W.window_totals(rows)).collect())
+    assert sorted(cells.collect()) == want
+    from_buckets = W.minute_cells_from_buckets(W.bucket_totals(rows))
+    assert sorted(from_buckets.collect()) == want
+    # One shuffle, of one row per cell: windows are not kept apart before it.
+    assert cells._jdf.queryExecution().sparkPlan().toString().count("keys=[monitor_id") == 2
+
+
 def test_exact_minute_totals_count_each_reading_once(spark):
     totals = W.exact_minute_totals(readings(spark, READINGS))
     got = {(r["monitor_id"], r["minute"].strftime("%H%M")): (r["speed_sum"], r["vehicle_count"])
