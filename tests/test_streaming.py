@@ -47,6 +47,21 @@ def feed_rows(folder):
     return [tuple(r[c] for c in ARROW_SCHEMA.names) for r in table]
 
 
+def test_ingest_keeps_one_row_of_state_per_minute_cell(spark, scratch):
+    # A reading every ten seconds for an hour, made up for the test.
+    start = dt.datetime(2024, 5, 15, 10, 0, 5, tzinfo=UTC)
+    times = [start + dt.timedelta(seconds=10 * i) for i in range(360)]
+    inbox, cells = os.path.join(scratch, "inbox"), os.path.join(scratch, "cells")
+    os.makedirs(inbox)
+    drop_file(inbox, "a", [(0, i, t, t, '{"monitor_id":"0001","speed":"050"}') for i, t in enumerate(times)])
+    stream = S.read_messages(spark, inbox, streaming=True)
+    queries = I.start_ingest(stream, cells, os.path.join(scratch, "ckpt"), os.path.join(scratch, "staged"), trigger=ONCE)
+    run(queries)
+    states = [s for p in queries[1].recentProgress for s in p.stateOperators if s.operatorName == "stateStoreSave"]
+    assert minute_store.resolve(spark, cells).count() == 61
+    assert max(s.numRowsUpdated for s in states) == 61
+
+
 def test_ingest_across_restarts_equals_the_batch_table(spark, small, scratch):
     rows = sorted(feed_rows(small), key=lambda r: r[2])
     inbox = os.path.join(scratch, "inbox")
