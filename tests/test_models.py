@@ -182,6 +182,13 @@ def test_only_better_models_replace_registered_ones(spark, medium, scratch):
         assert r["n_test"] >= r["registered_correct"] + r["candidate_only"] and r["promoted"] == (r["p_value"] < 0.05)
 
 
+def test_promotion_reads_the_feed_once(spark, small, scratch, monkeypatch):
+    read, messages = [], feed.messages
+    monkeypatch.setattr(feed, "messages", lambda *a: read.append(a) or messages(*a))
+    P.promote_better_models(spark, small, out=scratch).collect()
+    assert len(read) == 1
+
+
 def test_shared_model_beats_the_last_and_the_usual_class(spark, medium):
     cells = collections.defaultdict(dict)
     for r in feed.minute_summary_all(spark, medium).collect():
