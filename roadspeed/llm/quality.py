@@ -108,12 +108,18 @@ def score(docs: DataFrame, model: np.ndarray, columns: list[str]) -> DataFrame:
 def learn(docs: DataFrame, marks: DataFrame) -> np.ndarray:
     """A model of ``marks.quality`` from a bounded sample of the marked documents.
 
-    Without labelled texts every score is 0.5.
+    One task learns from the sample, so the driver holds only the model, not the
+    texts and their features.  Without labelled texts every score is 0.5.
     """
-    sample = labelled_texts(docs, marks, "quality", SAMPLE_ROWS).toArrow().combine_chunks()
-    if not sample.num_rows:
-        return np.zeros(1 << BUCKET_BITS, dtype=np.float32)
-    return fit(sample["text"].chunk(0), sample["label"].to_numpy())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := [batch for batch in batches if batch.num_rows]:
+            sample = pa.Table.from_batches(found).combine_chunks()
+            model = fit(sample["text"].chunk(0), sample["label"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], ["model"])
+
+    learned = labelled_texts(docs, marks, "quality", SAMPLE_ROWS).mapInArrow(run, "model binary").first()
+    return np.frombuffer(learned["model"], np.float32) if learned else np.zeros(1 << BUCKET_BITS, dtype=np.float32)
 
 
 def good_documents(docs: DataFrame, marks: DataFrame, least: float = 0.5) -> DataFrame:

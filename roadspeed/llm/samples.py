@@ -22,7 +22,7 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_texts(docs: DataFrame, marks: DataFrame, label: str, rows: int) -> DataFrame:
-    """Up to ``rows`` texts of each class (0 and 1) of ``label``: columns ``text`` and ``label``.
+    """Up to ``rows`` texts of each class (0 and 1) of ``label``: columns ``text`` and ``label``, in one partition.
 
     The documents are those whose hashed id is smallest, so a rerun takes the
     same.  Null labels, texts and ids and documents above ``LONGEST_BYTES``
@@ -32,4 +32,4 @@ def labelled_texts(docs: DataFrame, marks: DataFrame, label: str, rows: int) ->
     order = F.xxhash64("doc_id", F.lit("sample"))
     chosen = [marked.where(F.col("label") == value).orderBy(order, "doc_id").limit(rows) for value in (0, 1)]
     texts = docs.where(F.octet_length("text").between(1, LONGEST_BYTES)).select("doc_id", "text")
-    return texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").orderBy(order, "doc_id").select("text", "label")
+    return texts.join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").repartition(1).sortWithinPartitions(order, "doc_id").select("text", "label")

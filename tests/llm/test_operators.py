@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -167,6 +168,13 @@ def test_classifiers_tell_held_out_texts_apart(spark, texts):
     assert toxicity.score(docs, toxicity.learn(docs, nothing), ["doc_id"]).count() == len(rows)
 
 
+def test_quality_is_learned_outside_the_driver(spark, monkeypatch):
+    table = spark.createDataFrame([(i, "some words", i % 2) for i in range(8)], "doc_id long, text string, quality int")
+    monkeypatch.setattr(quality, "fit", lambda texts, classes: np.array([os.getpid(), len(texts)], np.float32))
+    process, rows = quality.learn(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    assert process != os.getpid() and rows == 8
+
+
 @pytest.mark.parametrize("length", [1, 3])
 def test_telling_words_of_ordinary_syllables_are_found(length):
     # Made up for the test: no word here means anything, and the telling ones use the same syllables as all others.
