@@ -11,8 +11,9 @@ segment of its own.
 
 Who shares too few announcements with anybody is dropped.  The others are
 compared exactly where they share one of their rarest announcements: first with
-one set for each, which joins a group of near copies without comparing all its
-pairs, then across the groups that this leaves.
+one set for each, then in rounds with the nearest of some sets drawn at random,
+which joins a group of near copies without comparing all its pairs, and at last
+across the groups that this leaves.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ _BAND_BITS = 5
 SKETCH_LONGS = 32
 #: Longs that the sketch is folded to where many pairs are looked at.
 FOLDED_LONGS = 8
+#: Sets are joined to their nearest for another round when one in so many found a link in the last.
+ROUND_SETS = 50
 
 
 def shingle_sets(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -235,6 +238,36 @@ def _verify(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return with_both(pairs, "shingles").where(similar).select("a", "b")
 
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The announcements that sets of more than one group share, with each set's ``group``."""
+    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    same = Window.partitionBy("key")
+    return grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)}).where("low < high").drop("low", "high")
+
+
+def _flipped() -> Column:
+    """In how many bits the folded sketches of a set and its partner differ."""
+    return sum(F.bit_count(F.col("folded")[i].bitwiseXOR(F.col("b_folded")[i])) for i in range(FOLDED_LONGS))
+
+
+def _close(flipped: Column) -> Column:
+    """Whether a set and its partner are of different groups and can be similar."""
+    sizes = (100 * F.col("size") >= SIMILARITY * F.col("b_size")) & (100 * F.col("b_size") >= SIMILARITY * F.col("size"))
+    return sizes & _possible(flipped, F.col("size"), F.col("b_size")) & (F.col("group") != F.col("b_group"))
+
+
+def _nearest(apart: DataFrame, number: int) -> DataFrame:
+    """One pair ``a``, ``b`` at most for each set: with the nearest of the sets drawn for its announcements.
+
+    Every announcement draws one of its sets, another one in each round ``number``.
+    """
+    drawn = F.min(F.struct(F.xxhash64("key", "node", F.lit(number)), "node", "size", "group", "folded")).over(Window.partitionBy("key"))
+    partners = apart.withColumn("drawn", drawn).select("*", *(F.col(f"drawn.{c}").alias(f"b_{c}") for c in ("node", "size", "group", "folded")))
+    partners = partners.withColumn("flipped", _flipped()).where(_close(F.col("flipped")))
+    nearest = partners.groupBy("node").agg(F.min(F.struct("flipped", "b_node")).alias("nearest"))
+    return nearest.select(F.least("node", "nearest.b_node").alias("a"), F.greatest("node", "nearest.b_node").alias("b")).distinct()
+
+
 def link_groups(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -260,20 +293,22 @@ def link_groups(docs: DataFrame) -> DataFrame:
     wanted = members.select(F.col("node").alias("doc_id")).distinct()
     contents = stored(_contents(docs.join(wanted, "doc_id", "left_semi")))
     tried = stored(first)
-    links = stored(_verify(tried, contents))
-    groups = components(links)
-
-    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    same = Window.partitionBy("key")
-    apart = stored(grouped.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)}).where("low < high").drop("low", "high"))
-    apart = apart.join(contents.select(F.col("doc_id").alias("node"), "folded"), "node")
+    groups = components(_verify(tried, contents))
+
+    sets, number, found = wanted.count(), 0, None
+    while found is None or found * ROUND_SETS > sets:
+        apart = _apart(members, groups).join(contents.select(F.col("doc_id").alias("node"), "folded"), "node")
+        number += 1
+        nearest = stored(_nearest(apart, number).join(tried, ["a", "b"], "left_anti"))
+        more = stored(_verify(nearest, contents))
+        tried, found = tried.unionAll(nearest), more.count()
+        groups = components(groups.toDF("a", "b").unionAll(more)) if found else groups
+
+    apart = stored(_apart(members, groups)).join(contents.select(F.col("doc_id").alias("node"), "folded"), "node")
     other = apart.select("key", *(F.col(c).alias(f"b_{c}") for c in ("node", "size", "group", "folded")))
-    close = (100 * F.col("size") >= SIMILARITY * F.col("b_size")) & (100 * F.col("b_size") >= SIMILARITY * F.col("size"))
-    flipped = sum(F.bit_count(F.col("folded")[i].bitwiseXOR(F.col("b_folded")[i])) for i in range(FOLDED_LONGS))
-    close &= _possible(flipped, F.col("size"), F.col("b_size")) & (F.col("node") < F.col("b_node")) & (F.col("group") != F.col("b_group"))
-    across = apart.join(other, (apart["key"] == other["key"]) & close)
+    across = apart.join(other, (apart["key"] == other["key"]) & _close(_flipped()) & (F.col("node") < F.col("b_node")))
     across = across.select(F.col("node").alias("a"), F.col("b_node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(_verify(across, contents)))
+    groups = components(groups.toDF("a", "b").unionAll(_verify(across, contents)))
 
     joined = named.join(groups, F.col("speaker") == F.col("node"), "left").select("name", F.coalesce("component", "speaker").alias("component_id"))
     return described.join(joined, "name", "left").select(

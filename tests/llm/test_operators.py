@@ -44,6 +44,16 @@ def test_near_copies_are_linked_like_in_a_full_comparison(docs, texts, empty):
     assert near_copies.link_groups(empty).count() == 0
 
 
+def test_sets_of_one_announcement_are_not_all_paired(spark):
+    """Each gets its nearest drawn partner of another group, so pairs grow with the sets and not with their square."""
+    rows = [(key, node, 100, node // 2, [node % 3] + [0] * 7) for key in (1, 2) for node in range(200)] + [(3, 500, 10, 500, [0] * 8), (3, 501, 90, 501, [0] * 8)]
+    apart = spark.createDataFrame(rows, "key long, node long, size long, group long, folded array<long>")
+    found = {(r["a"], r["b"]) for r in near_copies._nearest(apart, 1).collect()}
+    assert 190 <= len(found) <= 200
+    assert all(a < b < 200 and a // 2 != b // 2 for a, b in found)
+    assert len({x for pair in found for x in pair}) == 200
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     shared = " ".join(f"w{i}" for i in range(40))
     rows = [(None, "only here"), (None, shared), (7, shared), (5, f"{shared} more"), (5, f"{shared} more"), (9, "twice the same"), (9, "twice the same")]
